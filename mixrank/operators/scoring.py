@@ -121,12 +121,23 @@ def _arr(series: pd.Series, k: int) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in series.to_numpy()])
 
 
-def _kernel(keys: list[str], passthrough: list[str], out_fields: list[str], k: int, n_extra: int,
+_NUMPY_TYPES = {"double": np.float64, "float": np.float32, "bigint": np.int64, "int": np.int32,
+                "smallint": np.int16, "tinyint": np.int8, "boolean": np.bool_}
+
+
+def _empty(out_types: list[tuple[str, str]]) -> pd.DataFrame:
+    """A zero-row frame whose columns carry the output types."""
+    return pd.DataFrame({c: np.array([], dtype=_NUMPY_TYPES.get(t, object)) for c, t in out_types})
+
+
+def _kernel(keys: list[str], passthrough: list[str], out_types: list[tuple[str, str]], k: int, n_extra: int,
             ne: NewnessExtremes, chunk_cells: int, mode: str):
+    out_fields = [c for c, _ in out_types]
+
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         req = left[left["_kind"] == 0]
         if len(req) == 0 or len(right) == 0:
-            return pd.DataFrame({c: [] for c in out_fields})
+            return _empty(out_types)
         right = right.sort_values("product_id", kind="stable").reset_index(drop=True)
         pid = right["product_id"].to_numpy(dtype=object)
         s = len(pid)
@@ -220,7 +231,7 @@ def _kernel(keys: list[str], passthrough: list[str], out_fields: list[str], k: i
                 o[c] = right[c].to_numpy()[ci]
             outs.append(pd.DataFrame(o))
         if not outs:
-            return pd.DataFrame({c: [] for c in out_fields})
+            return _empty(out_types)
         return pd.concat(outs, ignore_index=True)[out_fields]
     return run
 
@@ -302,7 +313,8 @@ def _cogroup(rq, cat, pur, keys, passthrough, k, n_extra, ne, S, B, layout, mode
             fields.append(T.StructField("extra_scores", T.ArrayType(T.DoubleType())))
         fields += [cat.schema[c] for c in passthrough]
     schema = T.StructType(fields)
-    fn = _kernel(keys, passthrough, [f.name for f in fields], k, n_extra, ne, layout.chunk_cells, mode)
+    out_types = [(f.name, f.dataType.simpleString()) for f in fields]
+    fn = _kernel(keys, passthrough, out_types, k, n_extra, ne, layout.chunk_cells, mode)
     return (left.groupBy("_block", "_shard").cogroup(cat.groupBy("_block", "_shard"))
             .applyInPandas(fn, schema))
 

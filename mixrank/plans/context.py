@@ -46,7 +46,7 @@ def stand_in_model(engineered: DataFrame, cfg: FeatureConfig = FeatureConfig())
 
 def stand_in_posteriors(engineered: DataFrame, model: mixture.MixtureModel) -> DataFrame:
     x = F.slice("features", 1, NUMERIC_Z)
-    return mixture.assign_expr(engineered.withColumn("_x", x), model, F.col("_x")).drop("_x")
+    return mixture.assign_expr(engineered.withColumn("_x", x), model, F.col("_x"), with_ll=True).drop("_x")
 
 
 def build_catalog(products: DataFrame, cfg: FeatureConfig = FeatureConfig(),
@@ -64,7 +64,7 @@ def build_catalog(products: DataFrame, cfg: FeatureConfig = FeatureConfig(),
         post = stand_in_posteriors(engineered, model)
     else:
         keep = tuple(engineered.columns)
-        post = mixture.assign(engineered, model, keep=keep)
+        post = mixture.assign(engineered, model, keep=keep, with_ll=True)
     scales = scoring.fit_catalog_scales(clean)
     cat = scoring.with_components(post, scales).withColumn("category_lc", F.lower("category"))
     if persist:

@@ -145,3 +145,12 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = T
         w.json(path)
     else:
         w.parquet(path)
+
+
+def stream_source(path: str) -> str:
+    """A path the file stream source accepts: a folder as it is, a single
+    file as a glob that matches only that file."""
+    if "://" not in path and os.path.isfile(path):
+        d, b = os.path.split(path)
+        return f"{d}/{b[:-1]}[{b[-1]}]"
+    return path
