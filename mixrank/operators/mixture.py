@@ -282,7 +282,8 @@ def _spec_stats(sp: _Spec, X: np.ndarray, lab, hk) -> np.ndarray:
         ll = float(d2[np.arange(n), lab_].sum())
     else:
         resp = np.zeros((n, sp.k))
-        resp[np.arange(n), lab.astype(np.int64)] = 1.0
+        li = np.zeros(n, dtype=np.int64) if lab is None else lab.astype(np.int64)
+        resp[np.arange(n), li] = 1.0
         shift = np.zeros((sp.k, X.shape[1]))
         ll = 0.0
     return np.concatenate([[float(n), ll], G.scatter_stats(X, resp, shift, full)])
@@ -539,7 +540,7 @@ def fit_candidates(data: DataFrame, d: int, candidates: list[tuple[str, int]],
         for r in range(1, cfg.n_init + 1):
             runs.append(FitState((cov_type, k, r), cov_type, k))
             salts.append(restart_salt(cfg.seed, cov_type, k, r))
-    kmeans_labels_start(data, runs, d, cfg)
+    kmeans_labels_start(data, runs, d, cfg, salts)
     run_em(data, [r for r in runs if not r.failed], d, cfg)
     out, i = [], 0
     for _ in candidates:
