@@ -15,7 +15,7 @@ from ..operators import cleaning, features
 from ..session import ensure_utc, scratch_path
 from ..sources.tables import MissingColumnsError, load_inputs, load_report, read_raw, read_table, \
     table_path, write_table
-from .context import build_catalog
+from .context import STAND_IN_CATALOG_CTES, build_catalog
 
 CLEAN_COLUMNS = ("product_id", "product_name", "category", "price", "rating", "popularity", "discount_pct",
                  "created_at", "brand")
@@ -115,3 +115,44 @@ def preprocess_catalog(spark: SparkSession, data_dir: str, out_dir: str | None =
     ctx.encoder.save(spark, f"{out}/encoder")
     write_table(cleaning.null_count_report(tables["products"], ctx.fills), f"{out}/null_report")
     return spark.read.parquet(f"{out}/products_engineered")
+
+
+# Reference SQL (DuckDB) for the cleaning and feature jobs.
+CLEANING_FILL_VALUES_SQL = STAND_IN_CATALOG_CTES + r"""
+SELECT 'price' AS column_name, fp AS numeric_fill, CAST(NULL AS VARCHAR) AS text_fill FROM fills
+UNION ALL SELECT 'rating', fr, NULL FROM fills
+UNION ALL SELECT 'popularity', fpop, NULL FROM fills
+UNION ALL SELECT 'discount_pct', fd, NULL FROM fills
+UNION ALL SELECT 'category', NULL, fc FROM fillcat
+"""
+
+CLEAN_PRODUCTS_SQL = STAND_IN_CATALOG_CTES + r"""
+SELECT product_id, product_name, category, price, rating, popularity, discount_pct, created_at, brand FROM clean
+"""
+
+DERIVE_PRODUCT_FEATURES_SQL = STAND_IN_CATALOG_CTES + r"""
+SELECT product_id, value_score, popularity_weighted_rating, price_bucket, normalized_price FROM derived
+"""
+
+FIT_FEATURE_SCALER_SQL = STAND_IN_CATALOG_CTES + r"""
+SELECT 'price' AS feature, 0 AS position, m0 AS mean, s0 AS scale FROM scaler
+UNION ALL SELECT 'rating', 1, m1, s1 FROM scaler
+UNION ALL SELECT 'popularity', 2, m2, s2 FROM scaler
+UNION ALL SELECT 'discount_pct', 3, m3, s3 FROM scaler
+UNION ALL SELECT 'value_score', 4, m4, s4 FROM scaler
+UNION ALL SELECT 'popularity_weighted_rating', 5, m5, s5 FROM scaler
+UNION ALL SELECT 'normalized_price', 6, m6, s6 FROM scaler
+"""
+
+NULL_COUNT_REPORT_SQL = STAND_IN_CATALOG_CTES + r""",
+dropped AS (SELECT count(*) AS n FROM pd, fills WHERE NOT (coalesce(price, fp) > 0) OR coalesce(price, fp) IS NULL)
+SELECT 'price' AS column_name, count_if(price IS NULL) AS nulls_before,
+  count_if(price IS NULL AND (SELECT fp FROM fills) IS NULL) AS nulls_after, (SELECT n FROM dropped) AS rows_dropped FROM pd
+UNION ALL SELECT 'rating', count_if(rating IS NULL), count_if(rating IS NULL AND (SELECT fr FROM fills) IS NULL),
+  (SELECT n FROM dropped) FROM pd
+UNION ALL SELECT 'popularity', count_if(popularity IS NULL), count_if(popularity IS NULL AND (SELECT fpop FROM fills) IS NULL),
+  (SELECT n FROM dropped) FROM pd
+UNION ALL SELECT 'discount_pct', count_if(discount_pct IS NULL),
+  count_if(discount_pct IS NULL AND (SELECT fd FROM fills) IS NULL), (SELECT n FROM dropped) FROM pd
+UNION ALL SELECT 'category', count_if(category IS NULL), 0, (SELECT n FROM dropped) FROM pd
+"""

@@ -10,7 +10,7 @@ from ..operators import cleaning, features, mixture
 from ..session import ensure_utc, scratch_path
 from ..sources.tables import read_table, write_table
 from .catalog_jobs import ENGINEERED_COLUMNS
-from .context import NUMERIC_Z, build_catalog, load_catalog
+from .context import NUMERIC_Z, STAND_IN_CATALOG_CTES, build_catalog, load_catalog
 
 
 def bucket_seeded_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,3 +152,10 @@ def assign_clusters_saved_model(spark: SparkSession, data_dir: str, bundle_dir:
     x = F.slice("features", 1, NUMERIC_Z)
     post = mixture.assign_expr(eng.withColumn("_x", x), model, F.col("_x"))
     return post.select("product_id", "probs", "primary_cluster")
+
+
+# Reference SQL (DuckDB): posteriors of the stand-in model.
+BUCKET_SEEDED_POSTERIORS_SQL = STAND_IN_CATALOG_CTES + r"""
+SELECT product_id, [p0, p1, p2, p3, p4] AS probs, CAST(primary_cluster AS INTEGER) AS primary_cluster, primary_prob
+FROM post
+"""

@@ -1,3 +1,31 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state."""
+"""Reference SQL (DuckDB dialect) of the queries whose result SQL can state,
+keyed by query name; tests compare each query with its SQL."""
 
-ORACLES: dict[str, str] = {}
+from . import catalog_jobs as cj
+from . import evaluation_jobs as ej
+from . import model_jobs as mj
+from . import recommend_jobs as rj
+from . import user_jobs as uj
+
+ORACLES: dict[str, str] = {
+    "cleaning_fill_values": cj.CLEANING_FILL_VALUES_SQL,
+    "clean_products": cj.CLEAN_PRODUCTS_SQL,
+    "derive_product_features": cj.DERIVE_PRODUCT_FEATURES_SQL,
+    "fit_feature_scaler": cj.FIT_FEATURE_SCALER_SQL,
+    "null_count_report": cj.NULL_COUNT_REPORT_SQL,
+    "bucket_seeded_posteriors": mj.BUCKET_SEEDED_POSTERIORS_SQL,
+    "model_fit_criteria": ej.MODEL_FIT_CRITERIA_SQL,
+    "cluster_size_stats": ej.CLUSTER_SIZE_STATS_SQL,
+    "cluster_feature_means": ej.CLUSTER_FEATURE_MEANS_SQL,
+    "cluster_top_categories": ej.CLUSTER_TOP_CATEGORIES_SQL,
+    "posterior_entropy_stats": ej.POSTERIOR_ENTROPY_STATS_SQL,
+    "user_known_purchases": uj.USER_KNOWN_PURCHASES_SQL,
+    "user_purchased_sets": uj.USER_PURCHASED_SETS_SQL,
+    "user_cluster_profiles": uj.USER_CLUSTER_PROFILES_SQL,
+    "user_price_profiles": uj.USER_PRICE_PROFILES_SQL,
+    "cold_start_users": uj.COLD_START_USERS_SQL,
+    "catalog_score_components": uj.CATALOG_SCORE_COMPONENTS_SQL,
+    "recommend_all_users": rj.RECOMMEND_ALL_USERS_SQL,
+    "recommend_all_users_top_n": rj.RECOMMEND_ALL_USERS_TOP_N_SQL,
+    "recommendation_run_summary": rj.RECOMMENDATION_RUN_SUMMARY_SQL,
+}

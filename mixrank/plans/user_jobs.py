@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import profiles
 from ..session import ensure_utc
 from ..sources.tables import read_table
-from .context import load_catalog
+from .context import STAND_IN_CATALOG_CTES, USER_PROFILE_CTES, load_catalog
 
 
 def busiest_user(invoices: DataFrame) -> str:
@@ -69,3 +69,34 @@ def catalog_score_components(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = load_catalog(spark, data_dir)
     return ctx.catalog.select("product_id", "created_ts", "popularity_score", "rating_score",
                               "discount_score", "newness_score")
+
+
+# Reference SQL (DuckDB) for the user profile jobs.
+USER_KNOWN_PURCHASES_SQL = STAND_IN_CATALOG_CTES + r"""
+SELECT user_id, product_id, count(*) AS n_lines, count(DISTINCT invoice_id) AS n_invoices
+FROM invoices WHERE product_id IN (SELECT product_id FROM clean) GROUP BY user_id, product_id
+"""
+
+USER_PURCHASED_SETS_SQL = r"""
+SELECT user_id, list_sort(list(DISTINCT product_id)) AS purchased_ids, count(*) AS n_lines
+FROM invoices GROUP BY user_id
+"""
+
+USER_CLUSTER_PROFILES_SQL = STAND_IN_CATALOG_CTES + USER_PROFILE_CTES + r"""
+SELECT user_id, [u0, u1, u2, u3, u4] AS u, n_known_products, cold FROM prof
+"""
+
+USER_PRICE_PROFILES_SQL = STAND_IN_CATALOG_CTES + USER_PROFILE_CTES + r"""
+SELECT user_id, n_priced_lines, price_mean, price_sigma FROM price
+"""
+
+COLD_START_USERS_SQL = STAND_IN_CATALOG_CTES + USER_PROFILE_CTES + r""",
+lines AS (SELECT user_id, count(*) AS n FROM invoices GROUP BY user_id)
+SELECT prof.user_id, CASE WHEN lines.n IS NULL THEN 'no_history' ELSE 'no_known_product' END AS reason,
+  coalesce(lines.n, 0) AS n_lines
+FROM prof LEFT JOIN lines USING (user_id) WHERE cold
+"""
+
+CATALOG_SCORE_COMPONENTS_SQL = STAND_IN_CATALOG_CTES + r"""
+SELECT product_id, created_ts, popularity_score, rating_score, discount_score, newness_score FROM cat
+"""
