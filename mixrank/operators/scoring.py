@@ -277,18 +277,19 @@ def score_requests(requests: DataFrame, catalog: DataFrame, purchases: DataFrame
     rq = rq.withColumn("_block", F.pmod(F.xxhash64("user_id") + F.pmod(key_hash, F.col("_nsalt")),
                                         F.lit(B)).cast("int"))
 
+    users = rq.select("user_id", "_nsalt").dropDuplicates(["user_id"])
+    pur = (purchases.select("user_id", "product_id").join(users, "user_id")
+           .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_nsalt") - 1)))
+           .withColumn("_block", F.pmod(F.xxhash64("user_id") + F.col("_salt"), F.lit(B)).cast("int"))
+           .withColumn("_shard", F.pmod(F.xxhash64("product_id"), F.lit(S)).cast("int")))
     if S > 1:
-        cmax = _cogroup(rq.withColumn("_cmax", F.lit(None).cast("double")), cat, purchases.limit(0),
+        # First pass: the cluster-score maximum of each request over all shards.
+        cmax = _cogroup(rq.withColumn("_cmax", F.lit(None).cast("double")), cat, pur.limit(0),
                         keys, [], k, n_extra, ne, S, B, layout, "max", req_cols)
         cmax = cmax.groupBy(*keys).agg(F.max("_cmax").alias("_cmax"))
         rq = rq.join(cmax, keys)
     else:
         rq = rq.withColumn("_cmax", F.lit(None).cast("double"))
-    users = rq.select("user_id", "_nsalt").dropDuplicates(["user_id"])
-    pur = (purchases.select("user_id", "product_id").join(users, "user_id")
-           .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_nsalt") - 1)))
-           .withColumn("_block", F.pmod(F.xxhash64("user_id") + F.col("_salt"), F.lit(B)).cast("int"))
-           .withColumn("_shard", F.pmod(F.xxhash64("product_id"), F.lit(S)).cast("int")))
     return _cogroup(rq, cat, pur, keys, list(passthrough), k, n_extra, ne, S, B, layout, "rank", req_cols)
 
 
