@@ -103,20 +103,21 @@ class Encoder:
 def fit_encoder(derived: DataFrame, cfg: FeatureConfig = FeatureConfig(),
                 prange: tuple[float, float] | None = None) -> Encoder:
     """Means and population deviations of the numerics (a zero deviation
-    gives scale 1) and the sorted distinct levels of each categorical."""
+    gives scale 1) and the sorted distinct levels of each categorical, in
+    one aggregate. A categorical with more than MAX_LEVELS levels is
+    rejected: it is not a one-hot candidate."""
     aggs = []
     for c in cfg.numeric:
         aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
     for c in cfg.categorical:
-        aggs.append(F.approx_count_distinct(c).alias(f"n_{c}"))
+        aggs.append(F.collect_set(c).alias(f"l_{c}"))
     row = derived.agg(*aggs).first()
-    for c in cfg.categorical:
-        if row[f"n_{c}"] > MAX_LEVELS:
-            raise ValueError(f"{c} has about {row[f'n_{c}']} levels; too many to one-hot encode")
-    # Level lists are bounded by the check above; code-point order of the exact text.
     levels = []
     for c in cfg.categorical:
-        vals = [r[0] for r in derived.select(c).distinct().collect() if r[0] is not None]
+        vals = [v for v in row[f"l_{c}"] if v is not None]
+        if len(vals) > MAX_LEVELS:
+            raise ValueError(f"{c} has {len(vals)} levels; too many to one-hot encode")
+        # Code-point order of the exact text.
         levels.append(tuple(sorted(vals)))
     means = tuple(float(row[f"m_{c}"]) for c in cfg.numeric)
     scales = tuple(1.0 if (row[f"s_{c}"] is None or row[f"s_{c}"] == 0.0) else float(row[f"s_{c}"])
@@ -139,9 +140,10 @@ def encode(df: DataFrame, enc: Encoder, out: str = "features") -> DataFrame:
     return df.withColumn(out, F.array(*feature_columns(enc)))
 
 
-def preprocess(clean: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> tuple[DataFrame, Encoder]:
+def preprocess(clean: DataFrame, cfg: FeatureConfig = FeatureConfig(),
+               prange: tuple[float, float] | None = None) -> tuple[DataFrame, Encoder]:
     """Derive features, fit the encoder and encode: the engineered catalog."""
-    prange = price_range(clean)
+    prange = prange or price_range(clean)
     derived = derive_features(clean, cfg, prange)
     enc = fit_encoder(derived, cfg, prange)
     return encode(derived, enc), enc

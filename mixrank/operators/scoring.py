@@ -53,11 +53,15 @@ class CatalogScales:
     created: tuple[int | None, int | None]
 
 
-def fit_catalog_scales(clean: DataFrame) -> CatalogScales:
+def fit_catalog_scales(clean: DataFrame, with_price: bool = False):
+    """Min-max bounds of the catalog scores; with_price also returns the
+    price range from the same aggregate."""
     ts = F.unix_micros(parse_timestamp_strict("created_at"))
     r = clean.agg(F.min("popularity"), F.max("popularity"), F.min("rating"), F.max("rating"),
-                  F.min("discount_pct"), F.max("discount_pct"), F.min(ts), F.max(ts)).first()
-    return CatalogScales((r[0], r[1]), (r[2], r[3]), (r[4], r[5]), (r[6], r[7]))
+                  F.min("discount_pct"), F.max("discount_pct"), F.min(ts), F.max(ts),
+                  F.min("price"), F.max("price")).first()
+    sc = CatalogScales((r[0], r[1]), (r[2], r[3]), (r[4], r[5]), (r[6], r[7]))
+    return (sc, (float(r[8]), float(r[9]))) if with_price else sc
 
 
 def with_components(clean: DataFrame, sc: CatalogScales) -> DataFrame:
@@ -95,12 +99,14 @@ class NewnessExtremes:
     min_new: tuple[float, ...]
 
 
-def newness_extremes(catalog: DataFrame, k: int) -> NewnessExtremes:
+def newness_extremes(catalog: DataFrame, k: int) -> tuple[NewnessExtremes, int]:
+    """Per-cluster newness range (k rows) and the catalog size, in one aggregate."""
     rows = {r[0]: r for r in catalog.groupBy("primary_cluster")
-            .agg(F.max("newness_score"), F.min("newness_score")).collect()}
-    return NewnessExtremes(tuple(j in rows for j in range(k)),
-                           tuple(float(rows[j][1]) if j in rows else 0.0 for j in range(k)),
-                           tuple(float(rows[j][2]) if j in rows else 0.0 for j in range(k)))
+            .agg(F.max("newness_score"), F.min("newness_score"), F.count(F.lit(1))).collect()}
+    ne = NewnessExtremes(tuple(j in rows for j in range(k)),
+                         tuple(float(rows[j][1]) if j in rows else 0.0 for j in range(k)),
+                         tuple(float(rows[j][2]) if j in rows else 0.0 for j in range(k)))
+    return ne, int(sum(r[3] for r in rows.values()))
 
 
 def _diversity_max(U: np.ndarray, w: np.ndarray, ne: NewnessExtremes) -> np.ndarray:
@@ -115,6 +121,12 @@ def _diversity_max(U: np.ndarray, w: np.ndarray, ne: NewnessExtremes) -> np.ndar
     return best
 
 
+def _diversity_cells(U, dw, prim, new, ne, ri, ci) -> np.ndarray:
+    """Diversity scores of the emitted cells only (when its weight is 0)."""
+    r = (1.0 - dw[ri]) * (1.0 - U[ri, prim[ci]]) + dw[ri] * new[ci]
+    return r / (_diversity_max(U, dw, ne)[ri] + EPS)
+
+
 def _arr(series: pd.Series, k: int) -> np.ndarray:
     if len(series) == 0:
         return np.zeros((0, k))
@@ -151,15 +163,19 @@ def _kernel(keys: list[str], passthrough: list[str], out_types: list[tuple[str,
         cat = right["category_lc"].to_numpy(dtype=object)
         X = _arr(right["extra"], n_extra) if n_extra else None
 
-        bought: dict = {}
+        # Purchased products of the block's users, as (user, column) pairs.
         pur = left[left["_kind"] == 1]
+        pos = pd.Series(np.arange(s), index=pid)
         if len(pur):
-            pos = pd.Series(np.arange(s), index=pid)
-            cols = pur["product_id"].map(pos)
-            ok = cols.notna().to_numpy()
-            for uid, grp in pd.DataFrame({"u": pur["user_id"].to_numpy()[ok],
-                                          "c": cols.to_numpy()[ok].astype(np.int64)}).groupby("u"):
-                bought[uid] = grp["c"].to_numpy()
+            pc = pur["product_id"].map(pos)
+            keep = pc.notna().to_numpy()
+            bought = pd.DataFrame({"user_id": pur["user_id"].to_numpy()[keep],
+                                   "col": pc.to_numpy()[keep].astype(np.int64)})
+        else:
+            bought = pd.DataFrame({"user_id": np.array([], dtype=object), "col": np.array([], dtype=np.int64)})
+        cat_codes, cat_levels = pd.factorize(pd.Series(cat, dtype=object))
+        code_of = {v: i for i, v in enumerate(cat_levels)}
+        base = np.stack([pop, rat, disc])  # 3 x s, the catalog-only scores
 
         req = req.reset_index(drop=True)
         step = max(1, chunk_cells // max(s, 1))
@@ -168,40 +184,51 @@ def _kernel(keys: list[str], passthrough: list[str], out_types: list[tuple[str,
             q = req.iloc[a:a + step]
             b = len(q)
             U = _arr(q["u"], k)
-            S = np.zeros((b, s))
-            for j in range(k):
-                S += U[:, j, None] * P[None, :, j]
+            S = U @ P.T
             if mode == "max":
                 outs.append(pd.DataFrame({**{c: q[c].to_numpy() for c in keys},
                                           "_cmax": S.max(axis=1)}))
                 continue
             cm = q["_cmax"].to_numpy(dtype=np.float64)
             cm = np.where(np.isnan(cm), S.max(axis=1), cm)
-            C = S / (cm[:, None] + EPS)
+            C = S
+            C /= (cm + EPS)[:, None]
             mu = q["price_mean"].to_numpy(dtype=np.float64)
             sg = q["price_sigma"].to_numpy(dtype=np.float64)
             has = ~np.isnan(mu)
-            z = (price[None, :] - np.where(has, mu, 0.0)[:, None]) / np.where(has, sg, 1.0)[:, None]
-            Pr = np.where(has[:, None], np.exp(-0.5 * z * z), 0.5)
+            Pr = np.subtract(price[None, :], np.where(has, mu, 0.0)[:, None])
+            Pr /= np.where(has, sg, 1.0)[:, None]
+            np.multiply(Pr, Pr, out=Pr)
+            Pr *= -0.5
+            np.exp(Pr, out=Pr)
+            Pr[~has] = 0.5
             W = _arr(q["w"], 6 + n_extra)
+            fin = W[:, 0, None] * C
+            fin += W[:, 1, None] * Pr
+            fin += W[:, 2:5] @ base
             dw = q["div_w"].to_numpy(dtype=np.float64)
-            R = (1.0 - dw)[:, None] * (1.0 - U[:, prim]) + dw[:, None] * new[None, :]
-            D = R / (_diversity_max(U, dw, ne)[:, None] + EPS)
-            fin = (W[:, 0, None] * C + W[:, 1, None] * Pr + W[:, 2, None] * pop[None, :]
-                   + W[:, 3, None] * rat[None, :] + W[:, 4, None] * disc[None, :] + W[:, 5, None] * D)
+            if np.any(W[:, 5] != 0):
+                D = (1.0 - dw)[:, None] * (1.0 - U[:, prim])
+                D += dw[:, None] * new[None, :]
+                D /= (_diversity_max(U, dw, ne) + EPS)[:, None]
+                fin += W[:, 5, None] * D
+            else:
+                D = None
             for e in range(n_extra):
-                fin = fin + W[:, 6 + e, None] * X[None, :, e]
+                fin += W[:, 6 + e, None] * X[None, :, e]
             lo = q["price_min"].to_numpy(dtype=np.float64)
             hi = q["price_max"].to_numpy(dtype=np.float64)
             mask = (price[None, :] >= lo[:, None]) & (price[None, :] <= hi[:, None])
             ck = q["cat_key"].to_numpy(dtype=object)
-            for i in np.flatnonzero(pd.notna(ck)):
-                mask[i] &= (cat == ck[i])
-            uids = q["user_id"].to_numpy(dtype=object)
-            for i in range(b):
-                bc = bought.get(uids[i])
-                if bc is not None:
-                    mask[i, bc] = False
+            filt = pd.notna(ck)
+            if filt.any():
+                fcode = np.array([code_of.get(v, -1) for v in ck[filt]], dtype=np.int64)
+                mask[filt] &= cat_codes[None, :] == fcode[:, None]
+            if len(bought):
+                rows = pd.DataFrame({"user_id": q["user_id"].to_numpy(), "row": np.arange(b)})
+                hit = rows.merge(bought, on="user_id")
+                if len(hit):
+                    mask[hit["row"].to_numpy(), hit["col"].to_numpy()] = False
             lim = q["lim"].to_numpy(dtype=np.int64)
             vals = np.where(mask, fin, -np.inf)
             L = int(lim.max()) if b else 0
@@ -224,7 +251,7 @@ def _kernel(keys: list[str], passthrough: list[str], out_types: list[tuple[str,
             o["popularity_score"] = pop[ci]
             o["rating_score"] = rat[ci]
             o["discount_score"] = disc[ci]
-            o["diversity_score"] = D[ri, ci]
+            o["diversity_score"] = D[ri, ci] if D is not None else _diversity_cells(U, dw, prim, new, ne, ri, ci)
             if n_extra:
                 o["extra_scores"] = list(X[ci])
             for c in passthrough:
@@ -250,11 +277,10 @@ def score_requests(requests: DataFrame, catalog: DataFrame, purchases: DataFrame
     spark = requests.sparkSession
     ship_code(spark)
     par = spark.sparkContext.defaultParallelism
-    n_cat = catalog.count()
+    ne, n_cat = newness_extremes(catalog, k)
     n_req = requests.count()
     S = max(1, math.ceil(n_cat / layout.shard_products))
     B = max(2 * par, math.ceil(n_req / layout.block_requests))
-    ne = newness_extremes(catalog, k)
 
     cat_cols = ["product_id", "price", "category_lc", "probs", "primary_cluster", "popularity_score",
                 "rating_score", "discount_score", "newness_score"] + (["extra"] if n_extra else [])

@@ -57,7 +57,8 @@ def build_catalog(products: DataFrame, cfg: FeatureConfig = FeatureConfig(),
     clean = cleaning.clean_products(products, fills)
     if persist:
         clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
-    engineered, enc = features.preprocess(clean, cfg)
+    scales, prange = scoring.fit_catalog_scales(clean, with_price=True)
+    engineered, enc = features.preprocess(clean, cfg, prange)
     if model is None:
         model = stand_in_model(engineered, cfg)
     if model.covariance_type in ("diag", "spherical") and model.d == NUMERIC_Z:
@@ -65,7 +66,6 @@ def build_catalog(products: DataFrame, cfg: FeatureConfig = FeatureConfig(),
     else:
         keep = tuple(engineered.columns)
         post = mixture.assign(engineered, model, keep=keep, with_ll=True)
-    scales = scoring.fit_catalog_scales(clean)
     cat = scoring.with_components(post, scales).withColumn("category_lc", F.lower("category"))
     if persist:
         cat = cat.persist(StorageLevel.MEMORY_AND_DISK)
