@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from ..config import EPS, ReasonThresholds, ScorerLayout
 from ..functions.columns import minmax, parse_timestamp_strict
@@ -278,6 +279,9 @@ def score_requests(requests: DataFrame, catalog: DataFrame, purchases: DataFrame
     ship_code(spark)
     par = spark.sparkContext.defaultParallelism
     ne, n_cat = newness_extremes(catalog, k)
+    # The request side is read by the size check, the salting counts and the
+    # cogroup; persist it once instead of recomputing its lineage.
+    requests = requests.persist(StorageLevel.MEMORY_AND_DISK)
     n_req = requests.count()
     S = max(1, math.ceil(n_cat / layout.shard_products))
     B = max(2 * par, math.ceil(n_req / layout.block_requests))
