@@ -223,8 +223,8 @@ def _stats_len(spec: _Spec, d: int) -> int:
     return 2 + k + k * d + (k * d * d if full else k * d)
 
 
-def _features(batch: pa.RecordBatch, d: int) -> np.ndarray:
-    col = batch.column(batch.schema.get_field_index("features"))
+def _features(batch: pa.RecordBatch, d: int, name: str = "features") -> np.ndarray:
+    col = batch.column(batch.schema.get_field_index(name))
     return col.flatten().to_numpy(zero_copy_only=False).reshape(-1, d).astype(np.float64, copy=False)
 
 
@@ -487,7 +487,7 @@ def assign(df: DataFrame, model: MixtureModel, features: str = "features",
     prec = G.precision_cholesky(model.covariance_type, c)
     d = model.d
     cov_type = model.covariance_type
-    src = df.select(*keep, F.col(features).alias("features"))
+    src = df.select(*(list(keep) if features in keep else list(keep) + [features]))
     key_fields = [f for f in src.schema.fields if f.name in keep]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in key_fields)
     schema += ", probs array<double>, primary_cluster int, primary_prob double, log_likelihood double"
@@ -496,7 +496,7 @@ def assign(df: DataFrame, model: MixtureModel, features: str = "features",
         for b in batches:
             if b.num_rows == 0:
                 continue
-            X = _features(b, d)
+            X = _features(b, d, features)
             lp = G.log_prob(X, cov_type, w, m, prec)
             lse = G.logsumexp_rows(lp)
             P = np.exp(lp - lse[:, None])
