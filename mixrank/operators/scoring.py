@@ -284,14 +284,16 @@ def score_requests(requests: DataFrame, catalog: DataFrame, purchases: DataFrame
     requests = requests.persist(StorageLevel.MEMORY_AND_DISK)
     n_req = requests.count()
     S = max(1, math.ceil(n_cat / layout.shard_products))
-    B = max(2 * par, math.ceil(n_req / layout.block_requests))
+    # Enough (block, shard) groups to occupy the cluster, without copying the
+    # catalog to more blocks than the request volume needs.
+    B = max(math.ceil(n_req / layout.block_requests), math.ceil(2 * par / S), 1)
 
     cat_cols = ["product_id", "price", "category_lc", "probs", "primary_cluster", "popularity_score",
                 "rating_score", "discount_score", "newness_score"] + (["extra"] if n_extra else [])
     cat_cols += [c for c in passthrough if c not in cat_cols]
-    cat = (catalog.select(*cat_cols)
-           .withColumn("_shard", F.pmod(F.xxhash64("product_id"), F.lit(S)).cast("int"))
-           .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(B - 1)))))
+    cat = catalog.select(*cat_cols).withColumn("_shard", F.pmod(F.xxhash64("product_id"), F.lit(S)).cast("int"))
+    if S > 1:
+        cat = cat.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(B - 1))))
 
     req_cols = list(dict.fromkeys(keys + ["user_id", "u", "price_mean", "price_sigma", "w", "div_w",
                                           "price_min", "price_max", "cat_key", "lim"]))
@@ -346,6 +348,17 @@ def _cogroup(rq, cat, pur, keys, passthrough, k, n_extra, ne, S, B, layout, mode
     schema = T.StructType(fields)
     out_types = [(f.name, f.dataType.simpleString()) for f in fields]
     fn = _kernel(keys, passthrough, out_types, k, n_extra, ne, layout.chunk_cells, mode)
+    if S == 1:
+        # The whole catalog is one shard, at most layout.shard_products rows
+        # (checked by the caller): ship it once to every executor as a
+        # broadcast and group only the request side by block.
+        spark = rq.sparkSession
+        cat_pdf = cat.drop("_shard").toPandas()
+        bc = spark.sparkContext.broadcast(cat_pdf)
+
+        def one_shard(pdf):
+            return fn(pdf, bc.value)
+        return left.groupBy("_block").applyInPandas(one_shard, schema)
     return (left.groupBy("_block", "_shard").cogroup(cat.groupBy("_block", "_shard"))
             .applyInPandas(fn, schema))
 
