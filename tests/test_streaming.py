@@ -15,7 +15,6 @@ from .helpers import assert_frames_match
 
 def _split(df, col, parts, folder, start=0):
     """Write df as one file per range of col, in order."""
-    os.makedirs(folder, exist_ok=True)
     q = df.approxQuantile(col, [i / parts for i in range(1, parts)], 0.0) if parts > 1 else []
     edges = [None] + q + [None]
     for i in range(parts):
@@ -31,21 +30,16 @@ def test_profile_stream_equals_batch_after_restart(spark, data_root, scratch):
     d = f"{data_root}/sf0.001"
     ctx = load_catalog(spark, d)
     inv = spark.read.parquet(f"{d}/invoices.parquet").withColumn("_t", F.unix_micros("loaded_at"))
-    src, out = f"{scratch}/invoices", f"{scratch}/profiles"
-    _split(inv.drop("_t").withColumn("_t", F.unix_micros("loaded_at")), "_t", 2, f"{src}-a")
-    # Write the source folder in two steps to stop and restart the stream in between.
-    os.makedirs(src)
-    first = spark.read.parquet(f"{src}-a/part-000").drop("_t")
-    second = spark.read.parquet(f"{src}-a/part-001").drop("_t")
-    first.write.parquet(f"{src}/p0")
-    profile_stream.run_profile_stream(spark, ctx, f"{src}/p0", f"{out}-0")
-    # One run over both parts in two micro-batches, restarted after the first.
-    os.makedirs(f"{src}/all")
-    first.coalesce(1).write.mode("append").parquet(f"{src}/all")
-    profile_stream.run_profile_stream(spark, ctx, f"{src}/all", out)
-    second.coalesce(1).write.mode("append").parquet(f"{src}/all")
-    profile_stream.run_profile_stream(spark, ctx, f"{src}/all", out)
-    profile_stream.run_profile_stream(spark, ctx, f"{src}/all", out)  # nothing new: no change
+    parts, src, out = f"{scratch}/parts", f"{scratch}/invoices", f"{scratch}/profiles"
+    _split(inv, "_t", 2, parts)
+    first = spark.read.parquet(f"{parts}/part-000").drop("_t")
+    second = spark.read.parquet(f"{parts}/part-001").drop("_t")
+    # The log arrives in load order; the stream stops after the first part and restarts.
+    first.coalesce(1).write.parquet(src)
+    profile_stream.run_profile_stream(spark, ctx, src, out)
+    second.coalesce(1).write.mode("append").parquet(src)
+    profile_stream.run_profile_stream(spark, ctx, src, out)
+    profile_stream.run_profile_stream(spark, ctx, src, out)  # nothing new: no change
     users = read_table(spark, d, "users")
     got = profile_stream.current_profiles(spark, users, f"{out}/state", ctx.k).toPandas()
     exp = (user_jobs.user_cluster_profiles(spark, d)
