@@ -5,6 +5,7 @@ from . import catalog_jobs as cj
 from . import evaluation_jobs as ej
 from . import model_jobs as mj
 from . import recommend_jobs as rj
+from . import request_jobs as qj
 from . import user_jobs as uj
 
 ORACLES: dict[str, str] = {
@@ -28,4 +29,5 @@ ORACLES: dict[str, str] = {
     "recommend_all_users": rj.RECOMMEND_ALL_USERS_SQL,
     "recommend_all_users_top_n": rj.RECOMMEND_ALL_USERS_TOP_N_SQL,
     "recommendation_run_summary": rj.RECOMMENDATION_RUN_SUMMARY_SQL,
+    "decode_request_payloads": qj.DECODE_REQUEST_PAYLOADS_SQL,
 }
