@@ -24,12 +24,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from ..config import MixtureConfig
 from ..functions import gaussian as G
 from ..functions.columns import first_argmax
-from ..session import ship_code
+from ..session import cache, ship_code
 
 COV_TYPES = ("full", "tied", "diag", "spherical")
 
@@ -368,7 +367,7 @@ def prepare_features(df: DataFrame, cols: tuple[str, ...] = ("features",), min_p
     n = base.count()
     par = min_partitions or spark.sparkContext.defaultParallelism
     nparts = max(1, min(par, math.ceil(n / 1000)), math.ceil(n / rows_per_partition))
-    out = base.repartition(nparts, "hkey").persist(StorageLevel.MEMORY_AND_DISK)
+    out = cache(base.repartition(nparts, "hkey"), "catalog")
     out.count()
     return out
 

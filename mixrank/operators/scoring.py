@@ -26,11 +26,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
 
 from ..config import EPS, ReasonThresholds, ScorerLayout
 from ..functions.columns import minmax, parse_timestamp_strict
-from ..session import ship_code
+from ..session import cache, ship_code
 
 # Unrounded final scores within this distance of a request's N-th best may
 # still reach the top N once scores are rounded to 6 places.
@@ -281,7 +280,7 @@ def score_requests(requests: DataFrame, catalog: DataFrame, purchases: DataFrame
     ne, n_cat = newness_extremes(catalog, k)
     # The request side is read by the size check, the salting counts and the
     # cogroup; persist it once instead of recomputing its lineage.
-    requests = requests.persist(StorageLevel.MEMORY_AND_DISK)
+    requests = cache(requests, "requests")
     n_req = requests.count()
     S = max(1, math.ceil(n_cat / layout.shard_products))
     # Enough (block, shard) groups to occupy the cluster, without copying the

@@ -11,11 +11,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from ..config import FeatureConfig
 from ..operators import cleaning, features, mixture, scoring
-from ..session import ensure_utc
+from ..session import cache, ensure_utc, release
 from ..sources.tables import read_table
 
 NUMERIC_Z = 7  # the seven numeric z-scores lead every feature vector
@@ -53,10 +52,12 @@ def build_catalog(products: DataFrame, cfg: FeatureConfig = FeatureConfig(),
                   model: mixture.MixtureModel | None = None, persist: bool = True) -> CatalogContext:
     """Clean, engineer and encode the catalog, attach posteriors (of the given
     model, else the stand-in) and the catalog scores."""
+    # A new catalog replaces the caches of the previous job in this session.
+    release("catalog", "requests")
     fills = cleaning.fit_fill_values(products, cfg.approx_median, cfg.median_rank_error)
     clean = cleaning.clean_products(products, fills)
     if persist:
-        clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+        clean = cache(clean, "catalog")
     scales, prange = scoring.fit_catalog_scales(clean, with_price=True)
     engineered, enc = features.preprocess(clean, cfg, prange)
     if model is None:
@@ -68,7 +69,7 @@ def build_catalog(products: DataFrame, cfg: FeatureConfig = FeatureConfig(),
         post = mixture.assign(engineered, model, keep=keep, with_ll=True)
     cat = scoring.with_components(post, scales).withColumn("category_lc", F.lower("category"))
     if persist:
-        cat = cat.persist(StorageLevel.MEMORY_AND_DISK)
+        cat = cache(cat, "catalog")
     return CatalogContext(products, fills, clean, enc, engineered, model, cat, scales)
 
 

@@ -91,3 +91,24 @@ def ship_code(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     spark.sparkContext.addPyFile(out)
     _shipped.add(app)
+
+
+_tracked: dict[str, list] = {}
+
+
+def cache(df, group: str):
+    """Persist a frame that several actions of one job read, and remember it
+    so the next job (or the next micro-batch) can release it."""
+    from pyspark.storagelevel import StorageLevel
+
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _tracked.setdefault(group, []).append(out)
+    return out
+
+
+def release(*groups: str) -> None:
+    """Unpersist the frames cached under the given groups. Frames still in
+    use are recomputed from their lineage if read again."""
+    for g in groups:
+        for df in _tracked.pop(g, []):
+            df.unpersist()
