@@ -9,7 +9,9 @@ decreasing length.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +25,7 @@ LOOSE = 1 / 64
 #: Tokens that are packed together, in one task's memory.
 BLOCK_TOKENS = 8_000_000
 #: Distinct words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary")
 
@@ -37,44 +39,60 @@ class WordEncoder:
     at white space and drop it: the ids of a text are those of its words in turn.
     """
 
-    #: Keeps words apart that are encoded in one call; white space around it keeps it whole.
-    MARK = "\x02"
+    #: Letters, then perhaps ASCII punctuation: a word of one or two parts, each of which ends in a token of its own.
+    PLAIN = re.compile(r"[^\W\d_]+([!-&(-/:-@\[-`{-~]+)?")
 
     def __init__(self, spec: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
-        self.mark = self._ids(self.MARK)
         self.known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        suffix = json.loads(spec)["model"].get("end_of_word_suffix")
+        tokens = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(tokens.values(), default=0) + 1, bool)
+        self.ends[[i for t, i in tokens.items() if suffix and t.endswith(suffix)]] = True
 
     def _learn(self, words: list[str]) -> dict[str, bytes]:
-        plain = [w for w in words if self.MARK not in w] if len(self.mark) == 1 else []
-        groups = [plain[i:i + 50] for i in range(0, len(plain), 50)]
-        found = {w: np.array(self._ids(w), "<u4").tobytes() for w in (words if len(plain) < len(words) else []) if not plain or self.MARK in w}
-        lines = self.tokenizer.encode_batch_fast([f" {self.MARK} ".join(g) for g in groups], add_special_tokens=False)
+        """The ids of each word. Plain words are encoded fifty at a time and parted where words end."""
+        found, plain, parts = {}, [], []
+        for word in words:
+            if match := self.PLAIN.fullmatch(word):
+                plain.append(word)
+                parts.append(2 if match.group(1) else 1)
+        groups = [slice(i, i + 50) for i in range(0, len(plain), 50)]
+        lines = self.tokenizer.encode_batch_fast([" ".join(plain[g]) for g in groups], add_special_tokens=False)
         for group, line in zip(groups, lines, strict=True):
-            ids = np.array(line.ids, "<u4")
-            cuts = np.flatnonzero(ids == self.mark[0]).tolist()
-            data = ids.tobytes()
-            for word, a, b in zip(group, [-1, *cuts], [*cuts, len(ids)], strict=True):
-                found[word] = data[4 * a + 4:4 * b]
+            ids, counts = np.array(line.ids, "<u4"), np.cumsum(parts[group])
+            ends = np.flatnonzero(self.ends[ids])
+            if len(ends) == counts[-1]:
+                cuts = (4 * ends[counts - 1] + 4).tolist()
+                data = ids.tobytes()
+                found.update(zip(plain[group], map(data.__getitem__, map(slice, [0, *cuts], cuts)), strict=True))
+        others = [w for w in words if w not in found]
+        lines = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        found.update((w, np.array(line.ids, "<u4").tobytes()) for w, line in zip(others, lines, strict=True))
         return found
 
+    @staticmethod
+    def _words(text: str) -> list[str]:
+        # Python takes these four control characters for white space, tokenizers do not.
+        odd = any(c in text for c in "\x1c\x1d\x1e\x1f")
+        return text.replace("\n", " ").split(" ") if odd else text.split()
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null is empty."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*split).difference(self.known)
+        split = [self._words(t or "") for t in texts]
+        words = set().union(*split)
+        new = words.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
-            self.known = {}
-            new = set().union(*split)
-        found = self._learn(list(new))
-        known = self.known | found if any(len(w) > 64 for w in new) else self.known
-        self.known.update((w, v) for w, v in found.items() if len(w) <= 64)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+            self.known = {w: self.known[w] for w in words.intersection(self.known)}
+        self.known.update(self._learn(list(new)))
+        encoded = [b"".join(map(self.known.__getitem__, text)) for text in split]
+        for word in new:
+            if len(word) > 64:
+                del self.known[word]
+        return encoded
 
 
 class Room:
