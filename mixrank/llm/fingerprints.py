@@ -21,6 +21,9 @@ _SHIFT = np.uint64(64 - BINS.bit_length() + 1)
 #: For each bin, the turn in which it asks each other bin for a value.
 _TURN = np.argsort(mix(np.arange(1, BINS * BINS + 1, dtype=np.uint64)).reshape(BINS, BINS), axis=1).astype(np.uint16)
 
+#: The bin that each bin asks in each turn.
+_ASKED = np.argsort(_TURN, axis=1).T.copy()
+
 #: Scrambles each bin's bits on their own, so that bins that hold one value do not all collide with another at once.
 _SALT = mix(np.arange(1, BINS + 1, dtype=np.uint64) << np.uint64(32))
 
@@ -33,8 +36,15 @@ def bin_values(shingles: np.ndarray) -> np.ndarray:
     least = np.zeros(BINS, np.uint64)
     least[full] = shingles[first]
     empty = np.setdiff1d(np.arange(BINS), full, assume_unique=True)
-    if len(empty):
-        least[empty] = least[full[_TURN[np.ix_(empty, full)].argmin(axis=1)]]
+    if len(full) < 64:
+        least[empty] = least[full[_TURN[np.ix_(empty, full)].argmin(axis=1)]] if len(empty) else 0
+        empty = empty[:0]
+    given, turn = np.isin(np.arange(BINS), full), 0
+    while len(empty):  # few turns, as many bins have a value
+        asked = _ASKED[turn, empty]
+        found = given[asked]
+        least[empty[found]] = least[asked[found]]
+        empty, turn = empty[~found], turn + 1
     return (mix(least + _SALT) & np.uint64((1 << BITS) - 1)).astype(np.uint8)
 
 
