@@ -35,11 +35,12 @@ def bin_values(shingles: np.ndarray) -> np.ndarray:
     full = place[first]
     least = np.zeros(BINS, np.uint64)
     least[full] = shingles[first]
-    empty = np.setdiff1d(np.arange(BINS), full, assume_unique=True)
-    if len(full) < 64:
+    given = np.zeros(BINS, bool)
+    given[full] = True
+    empty, turn = np.flatnonzero(~given), 0
+    if len(full) < 100:
         least[empty] = least[full[_TURN[np.ix_(empty, full)].argmin(axis=1)]] if len(empty) else 0
         empty = empty[:0]
-    given, turn = np.isin(np.arange(BINS), full), 0
     while len(empty):  # few turns, as many bins have a value
         asked = _ASKED[turn, empty]
         found = given[asked]
