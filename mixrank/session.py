@@ -32,18 +32,22 @@ def build_session(master: str | None = None, app_name: str = "mixrank",
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Jobs read naive timestamps as UTC."""
+    """Jobs read naive timestamps as UTC, and JSON objects that repeat a key by its last value."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
 
-    When the setting is absent (a local test session), a fresh folder under
-    the system temporary directory is registered as the checkpoint folder.
+    When the setting is absent, a local session gets a fresh folder under the
+    system's temporary directory; on a cluster that is an error, since executors
+    would not see each other's files.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
+    if not d and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not d:
         d = tempfile.mkdtemp(prefix="mixrank-ckpt-")
     if not sc.getCheckpointDir():

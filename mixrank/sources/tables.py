@@ -132,6 +132,16 @@ def load_inputs(spark: SparkSession, data_dir: str,
     return report, {n: cast_table(df, n) for n, df in raw.items()}
 
 
+#: Options that carry padded, empty and null text through CSV unchanged.
+CSV_OPTIONS = {"escape": '"', "nullValue": r"\N", "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A CSV table as `write_table` wrote it."""
+    return spark.read.schema(schema).options(header=True, **CSV_OPTIONS).csv(path)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = True) -> None:
     """Write a table, replacing any previous output at the path.
 
@@ -140,7 +150,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = T
     """
     w = df.write.mode("overwrite")
     if fmt == "csv":
-        w.option("header", header).option("escape", '"').csv(path)
+        w.options(header=header, **CSV_OPTIONS).csv(path)
     elif fmt == "json":
         w.json(path)
     else:
