@@ -25,7 +25,7 @@ LOOSE = 1 / 64
 #: Tokens that are packed together, in one task's memory.
 BLOCK_TOKENS = 8_000_000
 #: Distinct words whose ids a worker remembers.
-REMEMBERED = 700_000
+REMEMBERED = 1_000_000
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary")
 
