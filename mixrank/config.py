@@ -125,8 +125,8 @@ class ScorerLayout:
     """
 
     shard_products: int = 100_000
-    block_requests: int = 2_000
+    block_requests: int = 20_000
     # Requests of one user beyond this many are spread over extra blocks.
-    salt_requests: int = 256
+    salt_requests: int = 2_000
     # Cells of the request x product score matrix held at once in a task.
     chunk_cells: int = 2_000_000

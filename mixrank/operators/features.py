@@ -15,9 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import EPS, FeatureConfig
-
-# Levels beyond this many in one block mean the column is not categorical.
-MAX_LEVELS = 10_000
+from ..sources.tables import current_version, write_table
 
 
 def price_bucket(price: Column, bins, labels) -> Column:
@@ -92,20 +90,23 @@ class Encoder:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """One-row JSON table holding the encoder."""
-        spark.createDataFrame([(self.to_json(),)], "encoder string").coalesce(1) \
-            .write.mode("overwrite").json(path)
+        write_table(spark.createDataFrame([(self.to_json(),)], "encoder string").coalesce(1), path, "json")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Encoder":
-        return Encoder.from_json(spark.read.schema("encoder string").json(path).first()["encoder"])
+        return Encoder.from_json(spark.read.schema("encoder string").json(current_version(spark, path)).first()["encoder"])
 
 
 def fit_encoder(derived: DataFrame, cfg: FeatureConfig = FeatureConfig(),
                 prange: tuple[float, float] | None = None) -> Encoder:
     """Means and population deviations of the numerics (a zero deviation
     gives scale 1) and the sorted distinct levels of each categorical, in
-    one aggregate. A categorical with more than MAX_LEVELS levels is
-    rejected: it is not a one-hot candidate."""
+    one aggregate. Every level becomes a position of the feature vector, so
+    the levels are few beside the rows. A configured feature that is no column
+    is an error before any work."""
+    absent = [c for c in (*cfg.numeric, *cfg.categorical) if c not in derived.columns]
+    if absent:
+        raise ValueError(f"no such feature columns: {absent}")
     aggs = []
     for c in cfg.numeric:
         aggs += [F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}")]
@@ -115,8 +116,6 @@ def fit_encoder(derived: DataFrame, cfg: FeatureConfig = FeatureConfig(),
     levels = []
     for c in cfg.categorical:
         vals = [v for v in row[f"l_{c}"] if v is not None]
-        if len(vals) > MAX_LEVELS:
-            raise ValueError(f"{c} has {len(vals)} levels; too many to one-hot encode")
         # Code-point order of the exact text.
         levels.append(tuple(sorted(vals)))
     means = tuple(float(row[f"m_{c}"]) for c in cfg.numeric)

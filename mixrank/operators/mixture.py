@@ -29,6 +29,7 @@ from ..config import MixtureConfig
 from ..functions import gaussian as G
 from ..functions.columns import first_argmax
 from ..session import cache, ship_code
+from ..sources.tables import current_version, write_table
 
 COV_TYPES = ("full", "tied", "diag", "spherical")
 
@@ -81,11 +82,11 @@ class MixtureModel:
                             None if lower_bound is None else float(lower_bound))
 
     def save(self, spark, path: str) -> None:
-        spark.createDataFrame([(self.to_json(),)], "model string").coalesce(1).write.mode("overwrite").json(path)
+        write_table(spark.createDataFrame([(self.to_json(),)], "model string").coalesce(1), path, "json")
 
     @staticmethod
     def load(spark, path: str) -> "MixtureModel":
-        return MixtureModel.from_json(spark.read.schema("model string").json(path).first()["model"])
+        return MixtureModel.from_json(spark.read.schema("model string").json(current_version(spark, path)).first()["model"])
 
     def parameters_table(self, spark) -> DataFrame:
         """k rows: weight, mean vector and covariance (flattened) per cluster."""

@@ -6,14 +6,18 @@ hashed into blocks and the catalog into shards of bounded size; each task
 receives one block of requests with their users' purchases and one shard
 of the catalog (a cogroup), scores the block in NumPy chunks of bounded
 memory, and emits only the rows that can reach each request's top N.
-A Spark window then ranks those few rows exactly. Memory per task is
-bounded by the block and shard sizes, whatever the table sizes.
+A Spark window then ranks those few rows exactly, and names, prices and
+other details of the products are joined to the ranked rows. Memory per
+task is bounded by the block and shard sizes, whatever the table sizes.
 
 The catalog-wide maxima that normalise the cluster and diversity scores
 are taken over the whole clean catalog before any filter. The diversity
 maximum has a closed form over per-cluster newness extremes (k rows); the
 cluster maximum is computed in the same task when the catalog is one
 shard, else by a first pass over the shards.
+
+Besides the six components, a request can add weight to the products of one
+category (match_key, match_w), which makes a component of its user.
 """
 
 from __future__ import annotations
@@ -142,8 +146,8 @@ def _empty(out_types: list[tuple[str, str]]) -> pd.DataFrame:
     return pd.DataFrame({c: np.array([], dtype=_NUMPY_TYPES.get(t, object)) for c, t in out_types})
 
 
-def _kernel(keys: list[str], passthrough: list[str], out_types: list[tuple[str, str]], k: int, n_extra: int,
-            ne: NewnessExtremes, chunk_cells: int, mode: str):
+def _kernel(keys: list[str], out_types: list[tuple[str, str]], k: int, n_extra: int, ne: NewnessExtremes,
+            chunk_cells: int, mode: str):
     out_fields = [c for c, _ in out_types]
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
@@ -216,6 +220,10 @@ def _kernel(keys: list[str], passthrough: list[str], out_types: list[tuple[str,
                 D = None
             for e in range(n_extra):
                 fin += W[:, 6 + e, None] * X[None, :, e]
+            mw = q["match_w"].to_numpy(dtype=np.float64)
+            if np.any(mw != 0):
+                wanted = np.array([code_of.get(v, -2) for v in q["match_key"]], dtype=np.int64)
+                fin += mw[:, None] * (cat_codes[None, :] == wanted[:, None])
             lo = q["price_min"].to_numpy(dtype=np.float64)
             hi = q["price_max"].to_numpy(dtype=np.float64)
             mask = (price[None, :] >= lo[:, None]) & (price[None, :] <= hi[:, None])
@@ -254,8 +262,6 @@ def _kernel(keys: list[str], passthrough: list[str], out_types: list[tuple[str,
             o["diversity_score"] = D[ri, ci] if D is not None else _diversity_cells(U, dw, prim, new, ne, ri, ci)
             if n_extra:
                 o["extra_scores"] = list(X[ci])
-            for c in passthrough:
-                o[c] = right[c].to_numpy()[ci]
             outs.append(pd.DataFrame(o))
         if not outs:
             return _empty(out_types)
@@ -264,20 +270,23 @@ def _kernel(keys: list[str], passthrough: list[str], out_types: list[tuple[str,
 
 
 def score_requests(requests: DataFrame, catalog: DataFrame, purchases: DataFrame, keys: list[str],
-                   k: int, passthrough: list[str] = (), n_extra: int = 0,
-                   one_per_user: bool = False, layout: ScorerLayout = ScorerLayout()) -> DataFrame:
+                   k: int, n_extra: int = 0, one_per_user: bool = False,
+                   layout: ScorerLayout = ScorerLayout()) -> DataFrame:
     """Top rows per request, before the exact rank window.
 
     requests: keys..., user_id, u, price_mean, price_sigma, w (6 + n_extra
     weights), div_w, price_min, price_max, cat_key (lower-case filter or
-    null), lim (rows wanted). catalog: product_id, price, category_lc, probs,
-    primary_cluster, the four catalog scores, extra (n_extra values) and
-    the passthrough columns. purchases: distinct (user_id, product_id).
+    null), lim (rows wanted), and if wanted match_key (lower-case category)
+    with match_w (its weight). catalog: product_id, price, category_lc, probs,
+    primary_cluster, the four catalog scores and extra (n_extra values).
+    purchases: distinct (user_id, product_id).
     """
     spark = requests.sparkSession
     ship_code(spark)
     par = spark.sparkContext.defaultParallelism
     ne, n_cat = newness_extremes(catalog, k)
+    if "match_w" not in requests.columns:
+        requests = requests.withColumns({"match_key": F.lit(None).cast("string"), "match_w": F.lit(0.0)})
     # The request side is read by the size check, the salting counts and the
     # cogroup; persist it once instead of recomputing its lineage.
     requests = cache(requests, "requests")
@@ -289,45 +298,34 @@ def score_requests(requests: DataFrame, catalog: DataFrame, purchases: DataFrame
 
     cat_cols = ["product_id", "price", "category_lc", "probs", "primary_cluster", "popularity_score",
                 "rating_score", "discount_score", "newness_score"] + (["extra"] if n_extra else [])
-    cat_cols += [c for c in passthrough if c not in cat_cols]
-    cat = catalog.select(*cat_cols).withColumn("_shard", F.pmod(F.xxhash64("product_id"), F.lit(S)).cast("int"))
-    if S > 1:
-        cat = cat.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(B - 1))))
+    cat = (catalog.select(*cat_cols).withColumn("_shard", F.pmod(F.xxhash64("product_id"), F.lit(S)).cast("int"))
+           .withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(B - 1)))))
 
-    req_cols = list(dict.fromkeys(keys + ["user_id", "u", "price_mean", "price_sigma", "w", "div_w",
-                                          "price_min", "price_max", "cat_key", "lim"]))
+    req_cols = list(dict.fromkeys(keys + ["user_id", "u", "price_mean", "price_sigma", "w", "div_w", "price_min",
+                                          "price_max", "cat_key", "lim", "match_key", "match_w"]))
     rq = requests.select(*req_cols)
-    if one_per_user:
-        rq = rq.withColumn("_nsalt", F.lit(1))
-    else:
-        counts = rq.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-        counts = counts.select("user_id", F.ceil(F.col("_n") / F.lit(layout.salt_requests)).cast("int")
-                               .alias("_nsalt"))
+    salt = F.lit(0)
+    if not one_per_user:
+        counts = rq.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(layout.salt_requests)).alias("_nsalt"))
         rq = rq.join(counts, "user_id")
-    key_hash = F.xxhash64(*[F.col(c) for c in keys])
-    rq = rq.withColumn("_block", F.pmod(F.xxhash64("user_id") + F.pmod(key_hash, F.col("_nsalt")),
-                                        F.lit(B)).cast("int"))
-
-    users = rq.select("user_id", "_nsalt").dropDuplicates(["user_id"])
-    pur = (purchases.select("user_id", "product_id").join(users, "user_id")
-           .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_nsalt") - 1)))
-           .withColumn("_block", F.pmod(F.xxhash64("user_id") + F.col("_salt"), F.lit(B)).cast("int"))
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in keys]), F.col("_nsalt"))
+    rq = rq.withColumn("_block", F.pmod(F.xxhash64("user_id") + salt, F.lit(B)).cast("int"))
+
+    # A user's purchases go once to each block that holds a request of theirs.
+    pur = (purchases.select("user_id", "product_id").join(rq.select("user_id", "_block").distinct(), "user_id")
            .withColumn("_shard", F.pmod(F.xxhash64("product_id"), F.lit(S)).cast("int")))
+    rq = rq.withColumn("_cmax", F.lit(None).cast("double"))
     if S > 1:
         # First pass: the cluster-score maximum of each request over all shards.
-        cmax = _cogroup(rq.withColumn("_cmax", F.lit(None).cast("double")), cat, pur.limit(0),
-                        keys, [], k, n_extra, ne, S, B, layout, "max", req_cols)
+        cmax = _cogroup(rq, cat, pur.limit(0), keys, k, n_extra, ne, S, layout, "max", req_cols)
         cmax = cmax.groupBy(*keys).agg(F.max("_cmax").alias("_cmax"))
-        rq = rq.join(cmax, keys)
-    else:
-        rq = rq.withColumn("_cmax", F.lit(None).cast("double"))
-    return _cogroup(rq, cat, pur, keys, list(passthrough), k, n_extra, ne, S, B, layout, "rank", req_cols)
+        rq = rq.drop("_cmax").join(cmax, keys)
+    return _cogroup(rq, cat, pur, keys, k, n_extra, ne, S, layout, "rank", req_cols)
 
 
-def _cogroup(rq, cat, pur, keys, passthrough, k, n_extra, ne, S, B, layout, mode, req_cols):
-    rq = rq.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(S - 1)))) if S > 1 \
-        else rq.withColumn("_shard", F.lit(0))
-    left_cols = list(dict.fromkeys(req_cols + ["_cmax"]))
+def _cogroup(rq, cat, pur, keys, k, n_extra, ne, S, layout, mode, req_cols):
+    rq = rq.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(S - 1))))
+    left_cols = req_cols + ["_cmax"]
     req_side = rq.select(F.lit(0).alias("_kind"), "_block", "_shard", *left_cols,
                          F.lit(None).cast("string").alias("product_id"))
     pur_side = pur.select(F.lit(1).alias("_kind"), "_block", "_shard",
@@ -335,31 +333,23 @@ def _cogroup(rq, cat, pur, keys, passthrough, k, n_extra, ne, S, B, layout, mode
                             for c in left_cols],
                           "product_id")
     left = req_side.unionByName(pur_side)
-    key_fields = [req_side.schema[c] for c in keys]
+    fields = [req_side.schema[c] for c in keys]
     if mode == "max":
-        fields = key_fields + [T.StructField("_cmax", T.DoubleType())]
+        fields += [T.StructField("_cmax", T.DoubleType())]
     else:
-        fields = key_fields + [T.StructField("product_id", T.StringType())]
+        fields += [T.StructField("product_id", T.StringType())]
         fields += [T.StructField(c, T.DoubleType()) for c in ("final_score",) + SCORE_COLS]
         if n_extra:
             fields.append(T.StructField("extra_scores", T.ArrayType(T.DoubleType())))
-        fields += [cat.schema[c] for c in passthrough]
-    schema = T.StructType(fields)
     out_types = [(f.name, f.dataType.simpleString()) for f in fields]
-    fn = _kernel(keys, passthrough, out_types, k, n_extra, ne, layout.chunk_cells, mode)
-    if S == 1:
-        # The whole catalog is one shard, at most layout.shard_products rows
-        # (checked by the caller): ship it once to every executor as a
-        # broadcast and group only the request side by block.
-        spark = rq.sparkSession
-        cat_pdf = cat.drop("_shard").toPandas()
-        bc = spark.sparkContext.broadcast(cat_pdf)
-
-        def one_shard(pdf):
-            return fn(pdf, bc.value)
-        return left.groupBy("_block").applyInPandas(one_shard, schema)
+    fn = _kernel(keys, out_types, k, n_extra, ne, layout.chunk_cells, mode)
     return (left.groupBy("_block", "_shard").cogroup(cat.groupBy("_block", "_shard"))
-            .applyInPandas(fn, schema))
+            .applyInPandas(fn, T.StructType(fields)))
+
+
+def with_details(ranked: DataFrame, catalog: DataFrame, columns: list[str]) -> DataFrame:
+    """Ranked rows with columns of their products."""
+    return ranked.join(catalog.select("product_id", *columns), "product_id")
 
 
 def rank_top(scored: DataFrame, keys: list[str], lim: Column | int) -> DataFrame:

@@ -14,7 +14,7 @@ from ..config import FeatureConfig
 from ..operators import cleaning, features
 from ..session import ensure_utc, scratch_path
 from ..sources.tables import MissingColumnsError, load_inputs, load_report, read_raw, read_table, \
-    table_path, write_table
+    read_written, table_path, write_table
 from .context import STAND_IN_CATALOG_CTES, build_catalog
 
 CLEAN_COLUMNS = ("product_id", "product_name", "category", "price", "rating", "popularity", "discount_pct",
@@ -114,7 +114,7 @@ def preprocess_catalog(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_table(tables["invoices"], f"{out}/invoices")
     ctx.encoder.save(spark, f"{out}/encoder")
     write_table(cleaning.null_count_report(tables["products"], ctx.fills), f"{out}/null_report")
-    return spark.read.parquet(f"{out}/products_engineered")
+    return read_written(spark, f"{out}/products_engineered")
 
 
 # Reference SQL (DuckDB) for the cleaning and feature jobs.

@@ -17,8 +17,6 @@ from ..operators import cleaning, features, mixture, scoring
 from ..session import cache, ensure_utc, release
 from ..sources.tables import read_table
 
-NUMERIC_Z = 7  # the seven numeric z-scores lead every feature vector
-
 
 @dataclass
 class CatalogContext:
@@ -37,14 +35,18 @@ class CatalogContext:
 
 
 def stand_in_model(engineered: DataFrame, cfg: FeatureConfig = FeatureConfig()) -> mixture.MixtureModel:
-    """Price-bucket labels, one diagonal M-step on the seven numeric z-scores."""
-    x = F.slice("features", 1, NUMERIC_Z)
-    return mixture.diag_mstep_from_labels(engineered, x, mixture.bucket_labels(cfg.price_labels),
-                                          len(cfg.price_labels), NUMERIC_Z)
-
-
-def stand_in_posteriors(engineered: DataFrame, model: mixture.MixtureModel) -> DataFrame:
-    x = F.slice("features", 1, NUMERIC_Z)
+    """Price-bucket labels, one diagonal M-step on the numeric z-scores, which
+    lead every feature vector."""
+    n = len(cfg.numeric)
+    return mixture.diag_mstep_from_labels(engineered, F.slice("features", 1, n), mixture.bucket_labels(cfg.price_labels),
+                                          len(cfg.price_labels), n)
+
+
+def posteriors(engineered: DataFrame, model: mixture.MixtureModel, enc: features.Encoder) -> DataFrame:
+    """Engineered rows with posteriors of a model on whole feature vectors or on the numeric z-scores."""
+    if model.d == enc.dim:
+        return mixture.assign(engineered, model, keep=tuple(engineered.columns), with_ll=True)
+    x = F.slice("features", 1, model.d)
     return mixture.assign_expr(engineered.withColumn("_x", x), model, F.col("_x"), with_ll=True).drop("_x")
 
 
@@ -62,12 +64,7 @@ def build_catalog(products: DataFrame, cfg: FeatureConfig = FeatureConfig(),
     engineered, enc = features.preprocess(clean, cfg, prange)
     if model is None:
         model = stand_in_model(engineered, cfg)
-    if model.covariance_type in ("diag", "spherical") and model.d == NUMERIC_Z:
-        post = stand_in_posteriors(engineered, model)
-    else:
-        keep = tuple(engineered.columns)
-        post = mixture.assign(engineered, model, keep=keep, with_ll=True)
-    cat = scoring.with_components(post, scales).withColumn("category_lc", F.lower("category"))
+    cat = scoring.with_components(posteriors(engineered, model, enc), scales).withColumn("category_lc", F.lower("category"))
     if persist:
         cat = cache(cat, "catalog")
     return CatalogContext(products, fills, clean, enc, engineered, model, cat, scales)

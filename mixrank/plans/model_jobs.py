@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from ..config import FeatureConfig, MixtureConfig
 from ..operators import cleaning, features, mixture
-from ..session import ensure_utc, scratch_path
-from ..sources.tables import read_table, write_table
+from ..session import cache, ensure_utc, scratch_path
+from ..sources.bundle import save_bundle
+from ..sources.tables import read_table, read_written, write_table
 from .catalog_jobs import ENGINEERED_COLUMNS
-from .context import NUMERIC_Z, STAND_IN_CATALOG_CTES, build_catalog, load_catalog
+from .context import STAND_IN_CATALOG_CTES, build_catalog, load_catalog
 
 
 def bucket_seeded_posteriors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,15 +33,37 @@ def fit_from_buckets(spark: SparkSession, data_dir: str, cov_type: str,
     """EM on the full feature vectors from the price-bucket start, to convergence."""
     ensure_utc(spark)
     ctx = build_catalog(read_table(spark, data_dir, "products"))
-    eng, k = _bucket_start(ctx.engineered)
-    d = ctx.encoder.dim
+    return _fit_buckets(ctx.engineered, ctx.encoder, cov_type, cfg).drop("features")
+
+
+def _fit_buckets(engineered: DataFrame, enc: features.Encoder, cov_type: str, cfg: MixtureConfig) -> DataFrame:
+    eng, k = _bucket_start(engineered, enc.config())
     data = mixture.prepare_features(eng, cols=("features", "label"))
-    st = mixture.fit_from_labels(data, k, d, cov_type, cfg)
+    st = mixture.fit_from_labels(data, k, enc.dim, cov_type, cfg)
     if st.failed:
         raise RuntimeError(f"{cov_type} fit failed: {st.error}")
-    post = mixture.assign(ctx.engineered, st.model())
-    return post.select("product_id", "probs", "primary_cluster", "primary_prob",
-                       F.lit(bool(st.converged)).alias("converged"), F.lit(int(st.n_iter)).alias("n_iter"))
+    return mixture.assign(engineered, st.model(), keep=("product_id", "features")).withColumns(
+        {"converged": F.lit(bool(st.converged)), "n_iter": F.lit(int(st.n_iter))})
+
+
+#: A shorter feature list than the default: four numbers and the category.
+SHORT_FEATURES = FeatureConfig(numeric=("price", "rating", "discount_pct", "value_score"), categorical=("category",))
+
+
+def cluster_custom_features(spark: SparkSession, data_dir: str, feature_cfg: FeatureConfig = SHORT_FEATURES,
+                            out_dir: str | None = None) -> DataFrame:
+    """Encode the catalog on a configured feature list and fit a diagonal mixture on it.
+
+    The fit starts from the price buckets, whether or not they are a feature. A
+    listed name that is no column fails the job before the fit. The encoder is saved.
+    """
+    ensure_utc(spark)
+    products = read_table(spark, data_dir, "products")
+    clean = cache(cleaning.clean_products(products, cleaning.fit_fill_values(products)), "catalog")
+    eng, enc = features.preprocess(clean, feature_cfg)
+    enc.save(spark, f"{out_dir or scratch_path(spark, 'custom-features')}/encoder")
+    return _fit_buckets(eng, enc, "diag", MixtureConfig()).select(
+        "product_id", "features", "probs", "primary_cluster", "primary_prob", "converged", "n_iter")
 
 
 def fit_gmm_diag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,39 +109,51 @@ def gmm_model_search(spark: SparkSession, data_dir: str, metric: str = "bic",
     log, _, _ = mixture.search_log(spark, data, d, cfg)
     out = out_dir or scratch_path(spark, "search")
     write_table(log, f"{out}/search_log")
-    return spark.read.parquet(f"{out}/search_log")
+    return read_written(spark, f"{out}/search_log")
 
 
 def gmm_model_search_aic(spark: SparkSession, data_dir: str) -> DataFrame:
     return gmm_model_search(spark, data_dir, metric="aic")
 
 
+def selected_model_posteriors(spark: SparkSession, data_dir: str, cfg: MixtureConfig = MixtureConfig()) -> DataFrame:
+    """Every product's posteriors under the model that the search selects, with that run's criteria."""
+    ctx, data, d = _features_data(spark, data_dir)
+    log, best, _ = mixture.search_log(spark, data, d, cfg)
+    run = log.filter("selected").first()
+    about = ("run", "covariance_type", "n_components", "log_likelihood", "bic", "converged")
+    return mixture.assign(ctx.engineered, best).select(
+        "product_id", "probs", "primary_cluster", "primary_prob",
+        *[F.lit(run[c]).cast(log.schema[c].dataType).alias(c) for c in about])
+
+
 def wide_columns(probs: str, k: int) -> list:
     return [F.col(probs)[i].alias(f"cluster_{i}_prob") for i in range(k)]
 
 
 def train_model(spark: SparkSession, data_dir: str, cfg: MixtureConfig = MixtureConfig(),
-                out_dir: str | None = None):
-    """Search, select by cfg.metric, assign and save; returns (posteriors, model, out folder)."""
-    ctx, data, d = _features_data(spark, data_dir)
+                out_dir: str | None = None) -> tuple[DataFrame, str]:
+    """Search, select by cfg.metric, assign and save.
+
+    Returns the posteriors and the output folder. The folder is also a bundle:
+    `load_bundle` reads it, and requests are answered from it without products.
+    """
+    _, data, d = _features_data(spark, data_dir)
     log, best, _ = mixture.search_log(spark, data, d, cfg)
     out = out_dir or scratch_path(spark, "model")
     write_table(log, f"{out}/search_log")
-    best.save(spark, f"{out}/model")
     write_table(best.parameters_table(spark), f"{out}/model_parameters")
-    ctx.encoder.save(spark, f"{out}/encoder")
-    post = mixture.assign(ctx.engineered, best).select(
+    save_bundle(build_catalog(read_table(spark, data_dir, "products"), model=best), out)
+    post = read_written(spark, f"{out}/catalog").select(
         "product_id", "probs", "primary_cluster", "primary_prob",
         F.lit(best.k).alias("n_components"), F.lit(best.covariance_type).alias("covariance_type"))
     write_table(post, f"{out}/posteriors")
-    saved = spark.read.parquet(f"{out}/posteriors")
-    write_table(saved.select("product_id", *wide_columns("probs", best.k)), f"{out}/posteriors_wide")
-    return saved, best, out
+    write_table(post.select("product_id", *wide_columns("probs", best.k)), f"{out}/posteriors_wide")
+    return read_written(spark, f"{out}/posteriors"), out
 
 
 def train_cluster_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    post, _, _ = train_model(spark, data_dir, out_dir=out_dir)
-    return post
+    return train_model(spark, data_dir, out_dir=out_dir)[0]
 
 
 def clustered_products_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -129,7 +164,7 @@ def clustered_products_export(spark: SparkSession, data_dir: str, out_dir: str |
                             F.col("primary_prob").alias("cluster_prob"))
     out = out_dir or scratch_path(spark, "clustered")
     write_table(df, f"{out}/clustered_products")
-    return spark.read.parquet(f"{out}/clustered_products")
+    return read_written(spark, f"{out}/clustered_products")
 
 
 def wide_posterior_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,7 +184,7 @@ def assign_clusters_saved_model(spark: SparkSession, data_dir: str, bundle_dir:
     filled = cleaning.apply_fills(ctx.products, ctx.fills)
     derived = features.derive_features(filled, enc.config(), (enc.price_min, enc.price_max))
     eng = features.encode(derived, enc)
-    x = F.slice("features", 1, NUMERIC_Z)
+    x = F.slice("features", 1, model.d)
     post = mixture.assign_expr(eng.withColumn("_x", x), model, F.col("_x"))
     return post.select("product_id", "probs", "primary_cluster")
 

@@ -7,6 +7,8 @@ columns pass through. NaN in a double column is read as null.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,14 +123,15 @@ def load_inputs(spark: SparkSession, data_dir: str,
                 names: tuple[str, ...] = ("products", "users", "invoices")) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Read the inputs, report row counts, and fail when a required column is missing.
 
-    Returns the report and the cast tables. The report is computed first so
-    that a failing run still says what it found.
+    Returns the report and the cast tables. The error of a failing run says how
+    many rows each table has.
     """
     raw = {n: read_raw(spark, table_path(data_dir, n)) for n in names}
     report = load_report(raw)
     bad = {n: missing_columns(df, n) for n, df in raw.items() if missing_columns(df, n)}
     if bad:
-        raise MissingColumnsError(f"required columns missing: {bad}")
+        found = {r["table_name"]: r["n_rows"] for r in report.collect()}
+        raise MissingColumnsError(f"required columns missing: {bad}; rows found: {found}")
     return report, {n: cast_table(df, n) for n, df in raw.items()}
 
 
@@ -138,23 +141,42 @@ CSV_OPTIONS = {"escape": '"', "nullValue": r"\N", "multiLine": "true",
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A CSV table as `write_table` wrote it."""
-    return spark.read.schema(schema).options(header=True, **CSV_OPTIONS).csv(path)
+    """The current version of a CSV table that `write_table` wrote."""
+    return spark.read.schema(schema).options(header=True, **CSV_OPTIONS).csv(current_version(spark, path))
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a Parquet table that `write_table` wrote."""
+    return spark.read.parquet(current_version(spark, path))
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = True) -> None:
-    """Write a table, replacing any previous output at the path.
+    """Write a table as a new version, a folder of its own under the path.
 
-    Spark's file commit protocol stages task output and publishes it only
-    when the job commits, so a failed run leaves no partial table visible.
+    A version counts once Spark has marked it complete, so readers see either
+    the previous table or the new one, also when a run fails. Earlier versions
+    stay until their owner deletes them.
     """
-    w = df.write.mode("overwrite")
-    if fmt == "csv":
-        w.options(header=header, **CSV_OPTIONS).csv(path)
-    elif fmt == "json":
-        w.json(path)
-    else:
-        w.parquet(path)
+    options = {"header": header, **CSV_OPTIONS} if fmt == "csv" else {}
+    df.write.format(fmt).options(**options).save(f"{path}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder of the newest complete version of a written table."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(root)] if files.exists(root) else []
+    for name in sorted((n for n in names if n.startswith("version-")), reverse=True):
+        if files.exists(hadoop.Path(f"{path}/{name}/_SUCCESS")):
+            return f"{path}/{name}"
+    raise FileNotFoundError(f"no complete table at {path}")
+
+
+def batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a stream has written to a folder so far, by micro-batch; a stream that wrote nothing gives no rows."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("batch").parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def stream_source(path: str) -> str:

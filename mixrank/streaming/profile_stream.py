@@ -17,8 +17,15 @@ from pyspark.sql import functions as F
 from ..config import EPS
 from ..plans.context import CatalogContext, load_catalog
 from ..session import ensure_utc, scratch_path
-from ..sources.tables import SCHEMAS, cast_table, read_table, stream_source, table_path
-
+from ..sources.tables import SCHEMAS, batches, cast_table, read_table, stream_source, table_path
+
+#: Columns of the state tables. `batch` names the folder of each micro-batch.
+STATE = {
+    "pairs": "user_id string, product_id string, batch bigint",
+    "price": "user_id string, n bigint, mean double, m2 double, batch bigint",
+    "profiles": "user_id string, u array<double>, n_known_products bigint, n_priced_lines bigint, price_mean double, "
+                "price_sigma double, batch bigint",
+}
 INVOICE_SCHEMA = ", ".join(f"{c} {t}" for c, t in SCHEMAS["invoices"].items())
 
 
@@ -56,7 +63,7 @@ class ProfileUpserter:
         self._write(pairs, "pairs", batch_id)
         self._write(price, "price", batch_id)
         touched = lines.select("user_id").distinct()
-        all_pairs = spark.read.parquet(f"{self.dir}/pairs").filter(F.col("batch") <= batch_id) \
+        all_pairs = batches(spark, f"{self.dir}/pairs", STATE["pairs"]).filter(F.col("batch") <= batch_id) \
             .select("user_id", "product_id").join(touched, "user_id", "left_semi").dropDuplicates()
         means = (all_pairs.join(self.probs, "product_id").groupBy("user_id")
                  .agg(F.count(F.lit(1)).alias("n_known_products"),
@@ -67,7 +74,7 @@ class ProfileUpserter:
         means = means.withColumn("_t", tot + F.lit(EPS)).select(
             "user_id", F.array(*[F.col(f"_m{j}") / F.col("_t") for j in range(self.k)]).alias("u"),
             "n_known_products")
-        prices = _merge_price(spark.read.parquet(f"{self.dir}/price").filter(F.col("batch") <= batch_id)
+        prices = _merge_price(batches(spark, f"{self.dir}/price", STATE["price"]).filter(F.col("batch") <= batch_id)
                               .join(touched, "user_id", "left_semi"))
         prof = (touched.join(means, "user_id", "left").join(prices, "user_id", "left")
                 .withColumn("batch", F.lit(batch_id)))
@@ -80,7 +87,7 @@ class ProfileUpserter:
 
 def current_profiles(spark: SparkSession, users: DataFrame, state_dir: str, k: int) -> DataFrame:
     """The profile table: newest upsert per user; users never seen are cold."""
-    prof = spark.read.parquet(f"{state_dir}/profiles")
+    prof = batches(spark, f"{state_dir}/profiles", STATE["profiles"])
     w = Window.partitionBy("user_id").orderBy(F.col("batch").desc())
     latest = prof.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch")
     uniform = F.array_repeat(F.lit(1.0 / k), k)

@@ -50,7 +50,7 @@ def test_profile_stream_equals_batch_after_restart(spark, data_root, scratch):
 def test_request_stream_equals_batch_with_duplicates_and_restart(spark, data_root, scratch):
     d = f"{data_root}/sf0.001"
     ctx = load_catalog(spark, d)
-    sc = RequestScorer(ctx, read_table(spark, d, "users"), read_table(spark, d, "invoices"))
+    sc = RequestScorer(ctx, read_table(spark, d, "invoices"))
     reqs = spark.read.parquet(f"{d}/requests.parquet")
     src, out = f"{scratch}/requests", f"{scratch}/answers"
     os.makedirs(src)
