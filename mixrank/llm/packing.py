@@ -33,61 +33,82 @@ _encoders: dict[str, "WordEncoder"] = {}
 
 
 class WordEncoder:
-    """Token ids of texts, as little-endian unsigned 32-bit values, with a memory of words.
+    """Token ids of UTF-8 texts, as little-endian unsigned 32-bit values, with a memory of words.
 
     For tokenizers that never join text across a space, such as those that split
     at white space and drop it: the ids of a text are those of its words in turn.
+    Where the tokenizer also ignores case or parts letters from punctuation,
+    spellings of a word that differ only in these are learned once.
     """
 
-    #: Letters, then perhaps ASCII punctuation: a word of one or two parts, each of which ends in a token of its own.
-    PLAIN = re.compile(r"[^\W\d_]+([!-&(-/:-@\[-`{-~]+)?")
+    #: Letters, then ASCII punctuation other than apostrophes.
+    TAIL = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
+    LETTERS = re.compile(r"[^\W\d_]+")
 
     def __init__(self, spec: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
-        self.known: dict[str, bytes] = {}
-        suffix = json.loads(spec)["model"].get("end_of_word_suffix")
+        self.known: dict[bytes, bytes] = {}
+        parsed = json.loads(spec)
+        steps = parsed.get("normalizer") or {}
+        steps = [(s["type"], s.get("pattern")) for s in steps.get("normalizers", [steps] if steps else [])]
+        self.ignores_case = ("Lowercase", None) in steps and set(map(str, steps)) <= set(
+            map(str, [("NFC", None), ("Lowercase", None), ("Replace", {"Regex": r"\s+"})]))
+        marks = [chr(c) for c in range(33, 127) if self.TAIL.fullmatch("a" + chr(c))]
+        self.parts_marks = self._ids(["a" + m for m in marks]) == self._ids(["a " + m for m in marks])
+        suffix = parsed["model"].get("end_of_word_suffix")
         tokens = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(tokens.values(), default=0) + 1, bool)
         self.ends[[i for t, i in tokens.items() if suffix and t.endswith(suffix)]] = True
 
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of each word. Plain words are encoded fifty at a time and parted where words end."""
-        found, plain, parts = {}, [], []
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Remember the ids of words. Those of letters alone are encoded fifty at a time and parted where words end."""
+        tails, plain, others = [], set(), set()
         for word in words:
-            if match := self.PLAIN.fullmatch(word):
-                plain.append(word)
-                parts.append(2 if match.group(1) else 1)
-        groups = [slice(i, i + 50) for i in range(0, len(plain), 50)]
-        lines = self.tokenizer.encode_batch_fast([" ".join(plain[g]) for g in groups], add_special_tokens=False)
-        for group, line in zip(groups, lines, strict=True):
-            ids, counts = np.array(line.ids, "<u4"), np.cumsum(parts[group])
-            ends = np.flatnonzero(self.ends[ids])
-            if len(ends) == counts[-1]:
-                cuts = (4 * ends[counts - 1] + 4).tolist()
-                data = ids.tobytes()
-                found.update(zip(plain[group], map(data.__getitem__, map(slice, [0, *cuts], cuts)), strict=True))
-        others = [w for w in words if w not in found]
-        lines = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        found.update((w, np.array(line.ids, "<u4").tobytes()) for w, line in zip(others, lines, strict=True))
-        return found
-
-    @staticmethod
-    def _words(text: str) -> list[str]:
-        # Python takes these four control characters for white space, tokenizers do not.
-        odd = any(c in text for c in "\x1c\x1d\x1e\x1f")
-        return text.replace("\n", " ").split(" ") if odd else text.split()
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+            text = word.decode()
+            if self.parts_marks and (match := self.TAIL.fullmatch(text)):
+                stem, marks = match[1].encode(), match[2].encode()
+                tails.append((word, stem, marks))
+                if stem not in self.known:
+                    plain.add(match[1])
+                if marks not in self.known:
+                    others.add(match[2])
+            elif self.LETTERS.fullmatch(text):
+                plain.add(text)
+            else:
+                others.add(text)
+        plain = list(plain)
+        groups = [plain[i:i + 50] for i in range(0, len(plain), 50)]
+        for group, data in zip(groups, self._ids([" ".join(g) for g in groups]), strict=True):
+            cuts = (4 * np.flatnonzero(self.ends[np.frombuffer(data, "<u4")]) + 4).tolist()
+            if len(cuts) == len(group):
+                self.known.update(zip(map(str.encode, group), map(data.__getitem__, map(slice, [0, *cuts], cuts)), strict=False))
+            else:
+                others.update(group)
+        others = list(others)
+        self.known.update(zip(map(str.encode, others), self._ids(others), strict=True))
+        for word, stem, marks in tails:
+            self.known[word] = self.known[stem] + self.known[marks]
+
+    def _words(self, text: bytes) -> list[bytes]:
+        # Before a combining mark (lead bytes CC and CD), case can decide which letters are composed.
+        if self.ignores_case and b"\xcc" not in text and b"\xcd" not in text:
+            text = text.lower()
+        return text.split()
+
+    def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """The ids of each text; null is empty."""
-        split = [self._words(t or "") for t in texts]
+        split = [self._words(t or b"") for t in texts]
         words = set().union(*split)
         new = words.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED:
             self.known = {w: self.known[w] for w in words.intersection(self.known)}
-        self.known.update(self._learn(list(new)))
+        self._learn(list(new))
         encoded = [b"".join(map(self.known.__getitem__, text)) for text in split]
         for word in new:
             if len(word) > 64:
@@ -213,7 +234,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 4096, end
 
         for whole in batches:
             for batch in slices(whole, "text", 8 << 20):
-                encoded = [x + end for x in encoder.encode(batch.column("text").to_pylist())]
+                encoded = [x + end for x in encoder.encode(batch.column("text").cast(pa.binary()).to_pylist())]
                 ids += batch.column("doc_id").to_pylist()
                 held += encoded
                 size += sum(map(len, encoded)) // 4
