@@ -46,7 +46,8 @@ def test_cut_archive_is_an_error():
 
 def test_packed_pieces_hold_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = [None, "", "Hello, world!", "don't <|endoftext|> ½ İx", "word " * 900, "x" * 500, "tie", "tie", "a\x1cb \t\n c"]
+    texts = [None, "", "Hello, world!", "don't <|endoftext|> ½ İx", "word " * 900, "x" * 500, "tie", "tie", "a\x1cb \t\n c",
+             "The the THE the, The,, THE.", "H\u0331a h\u0331a", "ΟΔΟΣ Σ", "a\xa0b,c IT'S", "x_y 3a! </w>"]
     rows = [(i, t, i) for i, t in enumerate(texts)]
     got = pack_documents(spark.createDataFrame(rows, "doc_id long, text string, length long"), path, length=64).collect()
     tokenizer = Tokenizer.from_file(path)
