@@ -9,23 +9,35 @@ decreasing length.
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 import re
-from collections.abc import Iterator
+import string
+import unicodedata
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from mixrank.llm.common import slices, with_code
+from mixrank.llm.common import slices, text_bytes, with_code
 
 #: A sequence with more free room than this share of its length is cut at powers of two instead of padded.
 LOOSE = 1 / 64
 #: Tokens that are packed together, in one task's memory.
 BLOCK_TOKENS = 8_000_000
-#: Distinct words whose ids a worker remembers.
-REMEMBERED = 1_000_000
+#: Bytes of memory for the words a worker knows, and what a word takes besides its own bytes.
+REMEMBERED = 200 << 20
+WORD_BYTES = 180
+
+_BYTES = np.arange(256)
+#: By byte: ASCII white space, ASCII punctuation other than the apostrophe, small letters for capitals.
+BLANK = np.isin(_BYTES, list(b" \t\n\r\v\f"))
+MARK = np.isin(_BYTES, list(string.punctuation.replace("'", "").encode()))
+SMALL = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+#: Whether a letter starts with this byte: a to z, U+00C0 to U+024F and U+0400 to U+047F in UTF-8.
+LETTER = np.isin(_BYTES, [*string.ascii_letters.encode(), *range(0xC3, 0xCA), 0xD0, 0xD1])
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary")
 
@@ -37,83 +49,127 @@ class WordEncoder:
 
     For tokenizers that never join text across a space, such as those that split
     at white space and drop it: the ids of a text are those of its words in turn.
-    Where the tokenizer also ignores case or parts letters from punctuation,
-    spellings of a word that differ only in these are learned once.
+    Where the tokenizer also ignores case or parts letters from punctuation, so
+    does the memory, and a word is learned once for all its spellings.
     """
 
-    #: Letters, then ASCII punctuation other than apostrophes.
-    TAIL = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
-    LETTERS = re.compile(r"[^\W\d_]+")
-
     def __init__(self, spec: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
-        self.known: dict[bytes, bytes] = {}
         parsed = json.loads(spec)
         steps = parsed.get("normalizer") or {}
         steps = [(s["type"], s.get("pattern")) for s in steps.get("normalizers", [steps] if steps else [])]
         self.ignores_case = ("Lowercase", None) in steps and set(map(str, steps)) <= set(
             map(str, [("NFC", None), ("Lowercase", None), ("Replace", {"Regex": r"\s+"})]))
-        marks = [chr(c) for c in range(33, 127) if self.TAIL.fullmatch("a" + chr(c))]
-        self.parts_marks = self._ids(["a" + m for m in marks]) == self._ids(["a " + m for m in marks])
+        pairs = [pair for m in map(chr, np.flatnonzero(MARK)) for a in "aö" for pair in ((a, m), (m, a))]
+        self.parts_marks = self._same(self.tokenizer, map("".join, pairs), map(" ".join, pairs))
+        self.added = [t["content"].encode() for t in parsed.get("added_tokens") or []]
+        # Small letters must not turn a text into an added token; parted from its punctuation it is none.
+        self.ignores_case &= self.parts_marks and all(re.search(rb"[!-&(-/:-@\[-`{-~][A-Za-z]", t) for t in self.added)
         suffix = parsed["model"].get("end_of_word_suffix")
         tokens = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(tokens.values(), default=0) + 1, bool)
         self.ends[[i for t, i in tokens.items() if suffix and t.endswith(suffix)]] = True
+        # Words of small letters need neither the normaliser nor the split pattern, which take most of the time.
+        bytewise = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": False, "use_regex": False}
+        plain = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, bytewise]}
+        self.letters = Tokenizer.from_str(json.dumps(parsed | {"normalizer": None, "pre_tokenizer": plain}))
+        probe = [w for w in (t.removesuffix(suffix or "") for t in sorted(tokens)[::20]) if w.isalpha() and w == w.lower()] + ["größe", "été"]
+        if not (self.ignores_case and self._same(self.letters, probe, probe)):
+            self.letters = self.tokenizer
+        self.known: dict[bytes, bytes] = {}
+        self.size = 0
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _same(self, other, texts: Iterable[str], own: Iterable[str]) -> bool:
+        return all(np.array_equal(a, b) for a, b in zip(_ids(other, list(texts)), _ids(self.tokenizer, list(own)), strict=True))
 
     def _learn(self, words: list[bytes]) -> None:
         """Remember the ids of words. Those of letters alone are encoded fifty at a time and parted where words end."""
-        tails, plain, others = [], set(), set()
-        for word in words:
-            text = word.decode()
-            if self.parts_marks and (match := self.TAIL.fullmatch(text)):
-                stem, marks = match[1].encode(), match[2].encode()
-                tails.append((word, stem, marks))
-                if stem not in self.known:
-                    plain.add(match[1])
-                if marks not in self.known:
-                    others.add(match[2])
-            elif self.LETTERS.fullmatch(text):
-                plain.add(text)
-            else:
-                others.add(text)
-        plain = list(plain)
-        groups = [plain[i:i + 50] for i in range(0, len(plain), 50)]
-        for group, data in zip(groups, self._ids([" ".join(g) for g in groups]), strict=True):
-            cuts = (4 * np.flatnonzero(self.ends[np.frombuffer(data, "<u4")]) + 4).tolist()
-            if len(cuts) == len(group):
-                self.known.update(zip(map(str.encode, group), map(data.__getitem__, map(slice, [0, *cuts], cuts)), strict=False))
-            else:
-                others.update(group)
-        others = list(others)
-        self.known.update(zip(map(str.encode, others), self._ids(others), strict=True))
-        for word, stem, marks in tails:
-            self.known[word] = self.known[stem] + self.known[marks]
-
-    def _words(self, text: bytes) -> list[bytes]:
-        # Before a combining mark (lead bytes CC and CD), case can decide which letters are composed.
-        if self.ignores_case and b"\xcc" not in text and b"\xcd" not in text:
-            text = text.lower()
-        return text.split()
-
-    def encode(self, texts: list[bytes | None]) -> list[bytes]:
+        plain, others = [], []
+        for word in map(bytes.decode, words):
+            (plain if word.isalpha() else others).append(word)
+        groups = [" ".join(plain[i:i + 50]) for i in range(0, len(plain), 50)]
+        small = [g for g in groups if g == g.lower() and unicodedata.is_normalized("NFC", g)]
+        rest = set(groups).difference(small)
+        for tokenizer, chosen in ((self.letters, small), (self.tokenizer, list(rest))):
+            for group, found in zip(chosen, _ids(tokenizer, chosen), strict=True):
+                cuts = (4 * np.flatnonzero(self.ends[found]) + 4).tolist()
+                if len(cuts) == group.count(" ") + 1:
+                    data = found.tobytes()
+                    self.known.update(zip(group.encode().split(b" "), map(data.__getitem__, map(slice, [0, *cuts], cuts)), strict=False))
+                else:
+                    others += group.split(" ")
+        self.known.update(zip(map(str.encode, others), map(np.ndarray.tobytes, _ids(self.tokenizer, others)), strict=True))
+        self.size += sum(map(len, words)) + WORD_BYTES * len(words)
+
+    def _as_is(self, raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The texts that are only split at white space.
+
+        They hold an added token, or a combining mark (lead bytes CC and CD), before
+        which case can decide how letters are composed.
+        """
+        data = raw.tobytes()
+        added = [m.start() for t in self.added if t in data for m in re.finditer(re.escape(t), data)]
+        places = np.concatenate([np.flatnonzero((raw == 0xCC) | (raw == 0xCD)), np.array(added, np.int64)])
+        return np.unique(np.searchsorted(starts, places, "right") - 1)
+
+    def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The words of all texts in turn, and where each text's words start (one more entry than texts)."""
+        raw, starts = text_bytes(texts)
+        as_is = self._as_is(raw, starts)
+        if self.ignores_case:
+            lower = SMALL[raw]
+            for i in as_is:
+                lower[starts[i]:starts[i + 1]] = raw[starts[i]:starts[i + 1]]
+            raw = lower
+        inked = ~BLANK[raw]
+        first = inked.copy()
+        first[1:] &= ~inked[:-1]
+        inner = starts[:-1][starts[:-1] < len(raw)]
+        first[inner] = inked[inner]
+        if self.parts_marks:
+            marks = np.flatnonzero(MARK[raw])
+            if len(as_is):
+                marks = marks[~np.isin(np.searchsorted(starts, marks, "right") - 1, as_is)]
+            first[marks[_letter_ends(raw, marks - 1)]] = True
+            after = marks[marks + 1 < len(raw)] + 1
+            first[after[_letter_starts(raw, after)]] = True
+        at = np.flatnonzero(first)
+        places = np.cumsum(inked, dtype=np.int32)
+        offsets = np.append(places[at] - 1, places[-1:] if len(at) else 0).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(offsets), pa.py_buffer(raw[inked])])
+        return words.dictionary_encode(), np.searchsorted(at, starts)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text; null is empty."""
-        split = [self._words(t or b"") for t in texts]
-        words = set().union(*split)
-        new = words.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {w: self.known[w] for w in words.intersection(self.known)}
-        self._learn(list(new))
-        encoded = [b"".join(map(self.known.__getitem__, text)) for text in split]
-        for word in new:
-            if len(word) > 64:
-                del self.known[word]
-        return encoded
+        found, bounds = self._words(texts)
+        words = found.dictionary.to_pylist()
+        if self.size > REMEMBERED:
+            self.known, self.size = {}, 0
+        self._learn([w for w in words if w not in self.known])
+        ids = pa.array(list(map(self.known.__getitem__, words)), pa.large_binary()).take(found.indices)
+        data, starts = text_bytes(ids)
+        return [data[a:b].tobytes() for a, b in itertools.pairwise(starts[bounds].tolist())]
+
+
+def _ids(tokenizer, texts: list[str]) -> list[np.ndarray]:
+    return [np.array(x.ids, "<u4") for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _letter_starts(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether a Latin or Cyrillic letter starts at each place. Other letters are not looked for."""
+    lead, trail = raw[at], raw[np.minimum(at + 1, len(raw) - 1)]
+    # Not the signs for times and division, nor the dotted capital I, whose small form ends in a combining mark.
+    signs = (lead == 0xC3) & ((trail == 0x97) | (trail == 0xB7)) | (lead == 0xC4) & (trail == 0xB0)
+    return LETTER[lead] & ~signs
+
+
+def _letter_ends(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether such a letter ends at each place; before the first byte none does."""
+    start = np.where(raw[at] >= 0x80, at - 1, at)
+    return (start >= 0) & _letter_starts(raw, np.maximum(start, 0))
 
 
 class Room:
@@ -234,7 +290,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 4096, end
 
         for whole in batches:
             for batch in slices(whole, "text", 8 << 20):
-                encoded = [x + end for x in encoder.encode(batch.column("text").cast(pa.binary()).to_pylist())]
+                encoded = [x + end for x in encoder.encode(batch.column("text"))]
                 ids += batch.column("doc_id").to_pylist()
                 held += encoded
                 size += sum(map(len, encoded)) // 4

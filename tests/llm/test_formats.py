@@ -1,13 +1,15 @@
 """Round trips of chats, archives and packed tokens. All texts are made up."""
 import os
+import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mixrank.llm.chat_format import format_conversations, read_conversations
-from mixrank.llm.packing import pack, pack_documents
+from mixrank.llm.packing import WordEncoder, pack, pack_documents
 from mixrank.llm.warc import members, read_archives, record, write_archives
 
 
@@ -68,6 +70,18 @@ def test_packed_pieces_hold_every_token_once(spark):
         assert at >= 63 or at & (at - 1) == 0
 
 
+def test_remembered_words_have_the_tokenizers_ids():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = WordEncoder(file.read())
+    pick = random.Random(1)
+    signs = "aAbBsStTéÉöÖßİJΣσжЖ'’,.;()-_\u0338\u030c\u0308\u0301<=> \t\n\x1c\xa012²½×÷中文क्षि😀"
+    for _ in range(2):  # the second time with a memory
+        texts = [None, "", "a<|endoftext|>b", "The <|ENDOFTEXT|>, the", "<|endof", "text|>",
+                 *("".join(pick.choices(signs, k=pick.randrange(60))) for _ in range(3000))]
+        wanted = encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(pa.array(texts))] == [x.ids for x in wanted]
+
+
 def test_best_fit_takes_the_tightest_room():
     packed = pack([60, 50, 14, 4], 64)
     assert sorted(sorted(p[0] for p in s) for s in packed) == [[0, 3], [1, 2]]
