@@ -53,30 +53,17 @@ def log_prob(X: np.ndarray, cov_type: str, weights: np.ndarray, means: np.ndarra
              prec: np.ndarray) -> np.ndarray:
     """ln pi_j + ln N(x_i; mu_j, Sigma_j) for every row i and cluster j."""
     n, d = X.shape
-    k = means.shape[0]
-    out = np.empty((n, k))
-    if cov_type == "full":
-        for j in range(k):
-            y = (X - means[j]) @ prec[j]
-            out[:, j] = np.sum(y * y, axis=1)
-        log_det = np.array([np.sum(np.log(np.diag(prec[j]))) for j in range(k)])
-    elif cov_type == "tied":
-        for j in range(k):
-            y = (X - means[j]) @ prec
-            out[:, j] = np.sum(y * y, axis=1)
-        log_det = np.full(k, np.sum(np.log(np.diag(prec))))
-    elif cov_type == "diag":
-        p2 = prec * prec
-        out = (np.sum(means ** 2 * p2, 1) - 2.0 * X @ (means * p2).T + (X * X) @ p2.T)
-        log_det = np.sum(np.log(prec), axis=1)
-    else:
-        p2 = prec * prec
-        out = (np.sum(means * means, 1) * p2 - 2.0 * (X @ means.T) * p2
-               + np.outer(np.einsum("ij,ij->i", X, X), p2))
-        log_det = d * np.log(prec)
+    out = np.empty((n, len(means)))
     with np.errstate(divide="ignore"):
-        lw = np.log(weights)
-    return -0.5 * (d * LOG_2PI + out) + log_det + lw
+        constant = np.log(weights) - 0.5 * d * LOG_2PI
+    for j, mean in enumerate(means):
+        scale = prec if cov_type == "tied" else prec[j]
+        # A matrix for full and tied covariances, else one factor per feature or one for all.
+        matrix = np.ndim(scale) == 2
+        whitened = (X - mean) @ scale if matrix else (X - mean) * scale
+        root_det = np.log(np.diag(scale) if matrix else np.broadcast_to(scale, d)).sum()
+        out[:, j] = constant[j] + root_det - 0.5 * np.einsum("ij,ij->i", whitened, whitened)
+    return out
 
 
 def logsumexp_rows(a: np.ndarray) -> np.ndarray:

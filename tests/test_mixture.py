@@ -4,10 +4,22 @@ import numpy as np
 import pytest
 
 from mixrank.config import MixtureConfig
-from mixrank.functions import gaussian as G
 from mixrank.operators import mixture
 
 
+def log_densities(X, cov_type, w, mu, cov):
+    """ln(weight x density) from explicit inverses and determinants."""
+    d = X.shape[1]
+    full = {"full": lambda j: cov[j], "tied": lambda j: cov, "diag": lambda j: np.diag(cov[j]),
+            "spherical": lambda j: cov[j] * np.eye(d)}[cov_type]
+    out = []
+    for j in range(len(w)):
+        c, diff = full(j), X - mu[j]
+        distance = np.sum(diff @ np.linalg.inv(c) * diff, axis=1)
+        out.append(np.log(w[j]) - 0.5 * (distance + np.log(np.linalg.det(2 * np.pi * c))))
+    return np.stack(out, axis=1)
+
+
 def numpy_em(X, labels, k, cov_type, reg=1e-6, tol=1e-3, max_iter=300):
     """Reference EM on one machine: M-step from hard labels, then E/M until
     the mean log-likelihood changes by less than tol."""
@@ -32,16 +44,16 @@ def numpy_em(X, labels, k, cov_type, reg=1e-6, tol=1e-3, max_iter=300):
     w, mu, cov = mstep(resp)
     prev, it, conv = -np.inf, 0, False
     for it in range(1, max_iter + 1):
-        lp = G.log_prob(X, cov_type, w, mu, G.precision_cholesky(cov_type, cov))
-        lse = G.logsumexp_rows(lp)
+        lp = log_densities(X, cov_type, w, mu, cov)
+        lse = np.log(np.exp(lp).sum(1))
         lb = lse.mean()
         w, mu, cov = mstep(np.exp(lp - lse[:, None]))
         if abs(lb - prev) < tol:
             conv = True
             break
         prev = lb
-    lp = G.log_prob(X, cov_type, w, mu, G.precision_cholesky(cov_type, cov))
-    return np.exp(lp - G.logsumexp_rows(lp)[:, None]), it, conv
+    lp = log_densities(X, cov_type, w, mu, cov)
+    return np.exp(lp) / np.exp(lp).sum(1, keepdims=True), it, conv
 
 
 def planted(seed=0, n=300, d=3, k=3):
