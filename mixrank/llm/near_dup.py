@@ -36,6 +36,8 @@ THRESHOLD = 75
 SURE_BELOW = 0.58
 #: Shingles of the two sides of one block comparison; bounds the memory of a task.
 BLOCK_SHINGLES = 1_500_000
+#: Documents of the two sides, about: short texts fill memory by their pairs, not by their shingles.
+BLOCK_DOCUMENTS = 8_000
 
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 32, size=(2, MINIMA), dtype=np.uint64).astype(np.uint32)
 _TIMES, _PLUS = _SEEDS[0] | np.uint32(1), _SEEDS[1]
@@ -149,11 +151,10 @@ def block_links(left: pd.DataFrame, right: pd.DataFrame) -> list[tuple[int, int]
             parts.append(m)
         shared += parts[0] @ parts[1].T
     ca, cb = left["component"].to_numpy(), right["component"].to_numpy()
-    hit = linked(shared, na[:, None] + nb[None, :] - shared) & (ca[:, None] != cb[None, :])
     ia, ib = left["id"].to_numpy(), right["id"].to_numpy()
     out = []
-    for i in np.flatnonzero(hit.any(axis=1)):
-        at = np.flatnonzero(hit[i])
+    for i in range(len(a)):
+        at = np.flatnonzero(linked(shared[i], na[i] + nb - shared[i]) & (ca[i] != cb))
         out += [(int(ia[i]), int(ib[j])) for j in at[np.unique(cb[at], return_index=True)[1]]]
     return out
 
@@ -223,10 +224,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def _remaining_links(spokes: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between members of one hub that are not yet in one component.
+    """Links between members of one hub that are not yet in one component."""
+    cells = _paired_blocks(spokes, labels, sets).repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
+    return written(cells.mapInPandas(_cells, "a long, b long"), "links")
+
+
+def _paired_blocks(spokes: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """The documents to compare, by cell (hub, i, j) and side.
 
     Members outside the hub's component are compared with all members. Each
-    side is cut into blocks by its shingles, and each pair of blocks is one cell.
+    side is cut into blocks by its shingles and its documents, and each pair of
+    blocks is one cell.
     """
     known = labels.select("id", "component")
     placed = spokes.join(known, "id", "left").withColumn("component", F.coalesce("component", "id")) \
@@ -234,7 +242,7 @@ def _remaining_links(spokes: DataFrame, labels: DataFrame, sets: DataFrame) -> D
         .withColumn("other", F.col("component") != F.coalesce("main", "hub"))
     sizes = sets.select("id", F.expr("length(shingles) / 8").alias("n"))
     placed = written(placed.join(sizes, "id").select("hub", "id", "component", "other", "n"), "placed")
-    blocks = lambda n: F.ceil(F.coalesce(F.sum(n), F.lit(0)) / (BLOCK_SHINGLES // 2)).cast("int")
+    blocks = lambda n: F.ceil(F.greatest(F.coalesce(F.sum(n), F.lit(0)) / (BLOCK_SHINGLES // 2), F.count(n) / (BLOCK_DOCUMENTS // 2))).cast("int")
     open_hubs = placed.where("id != hub").groupBy("hub").agg(
         F.count("*").alias("members"), F.max("other").alias("open"),
         blocks(F.when(F.col("other"), F.col("n"))).alias("left_blocks"), blocks(F.col("n")).alias("right_blocks")) \
@@ -245,5 +253,4 @@ def _remaining_links(spokes: DataFrame, labels: DataFrame, sets: DataFrame) -> D
                                       "id", "component", F.lit(True).alias("left"))
     right = rows.select("hub", F.explode(F.expr("sequence(0, left_blocks - 1)")).alias("i"), own("right_blocks").alias("j"),
                         "id", "component", F.lit(False).alias("left"))
-    cells = left.union(right).join(sets, "id").repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
-    return written(cells.mapInPandas(_cells, "a long, b long"), "links")
+    return left.union(right).join(sets, "id")

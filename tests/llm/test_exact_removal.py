@@ -3,8 +3,9 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from mixrank.llm.near_dup import near_duplicates
+from mixrank.llm.near_dup import _paired_blocks, near_duplicates
 from mixrank.llm.substring_dedup import WINDOW, remove_repeats
 
 DOCS = "doc_id long, text string, id string, component int"
@@ -80,3 +81,13 @@ def test_near_duplicate_groups_are_those_of_brute_force(spark):
     assert [named[i].n_shingles for i in range(len(texts))] == list(map(len, sets))
     assert all(r.kept == (r.doc_id == r.component_id) for r in found if r.doc_id is not None)
     assert named[None].component_id is None and named[None].kept
+
+
+def test_many_short_documents_under_one_hub_are_spread(spark):
+    n = 9_000
+    spokes = spark.range(1, n + 1).selectExpr("id", "0L as hub")
+    sets = spark.range(n + 1).selectExpr("id", "unhex(lpad(hex(id), 16, '0')) as shingles")
+    cells = _paired_blocks(spokes, spark.createDataFrame([], "id long, component long"), sets).groupBy("hub", "i", "j") \
+        .agg(F.count_if("left").alias("a"), F.count_if(~F.col("left")).alias("b")).collect()
+    assert max(max(c.a, c.b) for c in cells) < 5_000
+    assert sum(c.a * c.b for c in cells) == n * n
