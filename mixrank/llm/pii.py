@@ -24,6 +24,10 @@ PATTERNS = {
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
 _ANY = "|".join(PATTERNS.values())
+_OTHERS = "|".join(p for kind, p in PATTERNS.items() if kind != "card")
+#: Stretches of a row of numbers that can be a card, by their count of digits: from one separator to another, in groups of
+#: four digits and then three or more. Smaller groups are taken for a table of numbers.
+_STRETCHES = [r"(?:(?<![\w.-])|(?<=(?<![\w.-])\d[\d-]{0,19}-))(?=(\d{4}(?:(?:[ -](?=\d{3}))?\d){%d})(?!\w|-(?!\d)))" % (n - 4) for n in range(19, 12, -1)]
 #: Dates from the first of these days on, as many as this number squared, are permuted.
 FIRST_DAY, DAYS_ROOT = "1900-01-01", 270
 
@@ -74,6 +78,18 @@ def check_digit(digits: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
+def is_card(digits: Column) -> Column:
+    """Whether a string of digits has the length and the check digit of a card number."""
+    return F.length(digits).between(13, 19) & (check_digit(F.substring(digits, 1, F.length(digits) - 1)) == F.substring(digits, -1, 1))
+
+
+def cards(text: Column) -> Column:
+    """The valid card numbers in a text as they are written, also those beside other numbers; null if no row of digits is long enough."""
+    whole = F.filter(F.regexp_extract_all(text, F.lit(_ANY), F.lit(0)), lambda m: m.rlike(f"^(?:{PATTERNS['card']})$"))
+    parts = [F.regexp_extract_all(text, F.lit(p), F.lit(1)) for p in _STRETCHES]
+    return F.when(text.rlike(r"\d(?:[ -]?\d){12}"), F.filter(F.array_distinct(F.concat(*parts, whole)), lambda m: is_card(_digits(m))))
+
+
 def pseudonym(match: Column, key: str) -> Column:
     """What one matched value becomes; a value that is not valid in its format stays."""
     digits = _digits(match)
@@ -94,9 +110,8 @@ def pseudonym(match: Column, key: str) -> Column:
                 F.concat_ws(".", *(F.shiftright(address, b).bitwiseAND(F.lit(255)).cast("string") for b in (24, 16, 8, 0))))
 
     body = F.substring(digits, 1, F.length(digits) - 1)
-    valid = F.length(digits).between(13, 19) & (check_digit(body) == F.substring(digits, -1, 1))
     changed = _permuted_digits(body, key, "card")
-    card = F.when(valid, _in_place(match, F.concat(changed, check_digit(changed))))
+    card = F.when(is_card(digits), _in_place(match, F.concat(changed, check_digit(changed))))
 
     country = F.regexp_extract(match, r"^(\+\d{1,3}(?=[ .(-]))?", 1)
     rest = F.substring(match, F.length(country) + 1, F.length(match))
@@ -114,10 +129,13 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     known value, so keep it secret; another key gives other pseudonyms.
     """
     names = [c for c in docs.columns if c not in ("text", "n_replaced")]
-    found = F.when(F.col("text").rlike(_ANY), F.regexp_extract_all("text", F.lit(_ANY), F.lit(0)))
-    own = docs.select(F.struct(*names).alias("others") if names else F.lit(None).alias("others"), "text", found.alias("found"))
+    own = docs.select(F.struct(*names).alias("others") if names else F.lit(None).alias("others"), "text", cards(F.col("text")).alias("cards"))
+    # Only valid cards are looked for, so that no other number beside a value hides it.
+    own = own.withColumn("wanted", F.when(F.size("cards") > 0, F.concat(F.lit(_OTHERS + r"|(?<![\w.])(?:"), F.array_join("cards", "|"), F.lit(r")(?!\w)")))
+                         .when(F.col("text").rlike(_OTHERS), F.lit(_OTHERS)))
+    own = own.withColumn("found", F.when(F.col("wanted").isNotNull(), F.regexp_extract_all("text", F.col("wanted"), F.lit(0))))
     own = own.withColumn("new", F.transform("found", lambda m: pseudonym(m, key)))
-    between = F.split("text", _ANY, -1)
+    between = F.split("text", F.col("wanted"), -1)
     text = F.array_join(F.flatten(F.transform(between, lambda p, i: F.array(p, F.coalesce(F.get("new", i), F.lit(""))))), "")
     changed = F.size(F.filter(F.zip_with("found", "new", lambda a, b: a != b), lambda d: d))
     new = own.select("others", F.when(F.col("found").isNull(), F.col("text")).otherwise(text).alias("text"),

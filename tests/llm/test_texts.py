@@ -85,3 +85,15 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert new[1].n_replaced == 7 and new[1].others == 7
     assert [(new[i].text, new[i].n_replaced) for i in (3, 4, 5)] == [(None, 0), ("", 0), (rows[4][1], 0)]
     assert spark.range(1).select(check_digit(F.lit(cards[0][:-1]))).first()[0] == cards[0][-1]
+
+
+def test_cards_beside_other_numbers(spark):
+    # Made-up card numbers with valid check digits.
+    texts = ["4111111111111111 12/27", "4111 1111 1111 1111 123", "ref 12 4111111111111111", "2024 4111-1111-1111-1111", "12 34 567 4111 1111 1111 1111",
+             "4111111111111111 4111 1111 1111 1111", "4111111111111111 05.12.2024", "4111111111111111 10.0.0.1", "4111111111111111-12-27"]
+    kept = ["1 2 3 4 5 6 7 8 9 10 11 12", "4111 1111 1111 1112 123", "x4111111111111111", "0.4111111111111111"]
+    rows = list(enumerate(texts + kept))
+    new = {r.doc_id: r for r in pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "test key").collect()}
+    assert not [new[i].text for i, _ in enumerate(texts) if re.search(r"4111\D?1111\D?1111", new[i].text)]
+    assert [new[i].n_replaced for i, _ in enumerate(texts)] == [1, 1, 1, 1, 1, 2, 2, 2, 1]
+    assert [new[len(texts) + i].text for i, _ in enumerate(kept)] == kept
