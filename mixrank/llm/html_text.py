@@ -52,32 +52,69 @@ class Block:
     heading: bool
 
 
+@dataclass
+class Holder:
+    """An element that holds blocks. `mark` is what its names say, or that it is a form."""
+    tag: str
+    parent: int
+    own: float
+    mark: float
+    unlinked: int = 0
+    core: bool = False
+
+
 @dataclass
 class _Reader:
     blocks: list[Block] = field(default_factory=list)
+    holders: list[Holder] = field(default_factory=lambda: [Holder("", 0, 0.0, 0.0)])
     parts: list[str] = field(default_factory=list)
     linked: int = 0
-    stack: list[tuple[str, int, float]] = field(default_factory=list)
+    stack: list[tuple[str, int]] = field(default_factory=list)
     heading: bool = False
 
     def end_block(self) -> None:
         text = _SPACE.sub(" ", html.unescape("".join(self.parts))).strip()
         if text:
-            self.blocks.append(Block(text, self.linked, [n for _, n, _ in self.stack[-3:]], self.stack[-1][2] if self.stack else 0.0, self.heading))
+            self.blocks.append(Block(text, self.linked, [n for _, n in self.stack[-3:]], 0.0, self.heading))
         self.parts, self.linked = [], 0
 
 
-def _prior(tag: str, attributes: str, above: float, inside: frozenset[str] | set[str]) -> float:
-    own = 0.0 if tag == "header" and inside & {"article", "main"} else HOLDERS[tag]
+def _holder(tag: str, attributes: str, parent: int, inside: set[str]) -> Holder:
+    own, mark = 0.0 if tag == "header" and inside & {"article", "main"} else HOLDERS[tag], 0.0
+    if tag == "form":
+        own, mark = 0.0, own
     if "=" in attributes and tag not in ("html", "body", "article", "main"):
         words = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORDS.findall(next(filter(None, m.groups()), ""))}
-        own += -12.0 if words & BOILERPLATE else 2.0 if words & CONTENT else 0.0
-    return max(-20.0, min(8.0, above + own))
+        mark += -12.0 if words & BOILERPLATE else 2.0 if words & CONTENT else 0.0
+    return Holder(tag, parent, own, mark)
+
+
+def _set_priors(blocks: list[Block], holders: list[Holder]) -> None:
+    """What the surrounding elements say about each block.
+
+    Names such as "with-sidebar" also stand on wrappers of the whole page. They do
+    not count against an element with the page's core in it: its main element,
+    its longest article or, without a long one, most of its unlinked text.
+    """
+    for b in blocks:
+        holders[b.holders[-1] if b.holders else 0].unlinked += max(0, len(b.text) - b.linked)
+    for h in reversed(holders[1:]):
+        holders[h.parent].unlinked += h.unlinked
+    whole = holders[0].unlinked
+    longest = max((h for h in holders if h.tag == "article" and 4 * h.unlinked >= whole), key=lambda h: h.unlinked, default=None)
+    for h in reversed(holders[1:]):
+        h.core = h.core or h.tag == "main" or h is longest or (longest is None and 2 * h.unlinked > whole)
+        holders[h.parent].core |= h.core
+    priors = [0.0]
+    for h in holders[1:]:
+        priors.append(max(-20.0, min(8.0, priors[h.parent] + h.own + (max(0.0, h.mark) if h.core else h.mark))))
+    for b in blocks:
+        b.prior = priors[b.holders[-1] if b.holders else 0]
 
 
 def read_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order. Unclosed and stray tags are tolerated."""
-    out, at, links, number = _Reader(), 0, 0, 0
+    out, at, links = _Reader(), 0, 0
     while True:
         tag = _TAG.search(page, at)
         text = page[at:tag.start() if tag else len(page)]
@@ -107,14 +144,14 @@ def read_blocks(page: str) -> list[Block]:
             out.end_block()
             out.heading, links = False, 0
             if not closing:
-                number += 1
-                above = out.stack[-1][2] if out.stack else 0.0
-                out.stack.append((name, number, _prior(name, tag.group(3), above, {n for n, _, _ in out.stack[-20:]})))
+                out.holders.append(_holder(name, tag.group(3), out.stack[-1][1] if out.stack else 0, {n for n, _ in out.stack[-20:]}))
+                out.stack.append((name, len(out.holders) - 1))
             else:
                 depth = next((i for i in range(len(out.stack) - 1, max(-1, len(out.stack) - 200), -1) if out.stack[i][0] == name), None)
                 if depth is not None:
                     del out.stack[depth:]
     out.end_block()
+    _set_priors(out.blocks, out.holders)
     return out.blocks
 
 

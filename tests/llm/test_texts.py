@@ -33,6 +33,15 @@ def test_main_text_of_a_page():
     assert [main_text(p) for p in (None, "", "<", "<!-- open", "<script>x")][1::2] == ["", ""] and main_text(None) == ""
 
 
+def test_wrappers_that_mention_boilerplate_keep_their_article():
+    part = "This paragraph tells a part of the story in some more words. " * 4
+    side = "<div class=sidebar><p>Other things to read in this place.</p></div><div id=comments><article><p>I disagree with it.</p></article></div>"
+    for page in (f"<div class='layout with-sidebar'><article><p>{part}</p></article>{side}</div>",
+                 f"<div class=has-sidebar><main><div class=content-sidebar-wrap><p>{part}</p></div></main>{side}</div>",
+                 f"<form id=page><div class='menu-open'><p>{part}</p></div>{side}</form>"):
+        assert main_text(page) == part.strip()
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     import itertools
     import random
