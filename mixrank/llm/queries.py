@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from mixrank.llm.common import table, written
 from mixrank.llm.decontaminate import find_leaks
+from mixrank.llm.filter_audit import audit_filters
 from mixrank.llm.html_text import extract_text
 from mixrank.llm.language_id import fit_languages, held_out, identify_languages
 from mixrank.llm.near_dup import near_duplicates
 from mixrank.llm.packing import pack_documents
 from mixrank.llm.pii import pseudonymise
+from mixrank.llm.sharding import EIGHT_SHARDS, place_documents, shard_of, with_new_shard
 from mixrank.llm.substring_dedup import remove_repeats
 from mixrank.llm.warc import read_archives, write_archives
 from mixrank.session import scratch_path
@@ -83,3 +85,18 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_archives(write_archives(pages, folder), folder, payloads=False)
     page = lambda c: F.regexp_extract(c, "^urn:record:(.*)$", 1).try_cast("long")
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source in every order."""
+    return audit_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each document in eight shards, and its shard if there were nine.
+
+    The id alone decides, so a ninth shard takes documents but moves none between the others.
+    """
+    placed = place_documents(table(spark, data_dir, "documents"), EIGHT_SHARDS)
+    grown = shard_of("doc_id", with_new_shard(EIGHT_SHARDS))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown.alias("grown_shard"))
