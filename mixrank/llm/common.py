@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import functools
+import gc
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +37,30 @@ def with_code(df: DataFrame) -> DataFrame:
     return df
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def free_memory() -> None:
+    """Give memory that Python, Arrow and the C library hold in reserve back to the system."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def tidy(run: Callable[[Batches], Batches]) -> Callable[[Batches], Batches]:
+    """The task function, which frees memory at its end: workers live on and share an executor with later stages."""
+    @functools.wraps(run)
+    def tidied(batches: Batches) -> Batches:
+        try:
+            yield from run(batches)
+        finally:
+            free_memory()
+
+    return tidied
+
+
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Row ranges of a batch whose texts hold about `max_bytes` at most (one row at least)."""
     if not batch.num_rows:

@@ -9,10 +9,14 @@ and the estimate unbiased. Of each value, four bits are stored.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
+from mixrank.llm.common import slices, with_code
 from mixrank.llm.shingles import distinct, mix, shingle_hashes
 
 BINS, BITS = 512, 4
@@ -70,3 +74,27 @@ def likeness(a: str, b: str) -> float:
     same = (np.count_nonzero(x >> BITS == 0) + np.count_nonzero(x & ((1 << BITS) - 1) == 0)) / BINS
     chance = 2.0 ** -BITS
     return max(0.0, (same - chance) / (1 - chance))
+
+
+def compare_texts(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The fingerprints of texts and how like the first is to each other text of its row.
+
+    `rows` has the named text columns; each gives way to fingerprint_NAME. Each
+    but the first also adds likeness_NAME (0 to 1). Other columns stay. A null text is empty.
+    """
+    rest = [f for f in rows.schema.fields if f.name not in columns]
+    schema = T.StructType([*rest, *[T.StructField(f"fingerprint_{c}", T.StringType()) for c in columns],
+                           *[T.StructField(f"likeness_{c}", T.DoubleType()) for c in columns[1:]]])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole, columns[0], 4 << 20):
+                # A text that occurs in several columns or rows is fingerprinted once.
+                texts = pa.chunked_array([batch.column(c).fill_null("") for c in columns]).dictionary_encode().unify_dictionaries()
+                found = fingerprints(texts.chunk(0).dictionary)
+                prints = [[found[i] for i in part.indices.to_pylist()] for part in texts.chunks]
+                near = [list(map(likeness, prints[0], other)) for other in prints[1:]]
+                yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in rest], *[pa.array(p, pa.string()) for p in prints],
+                                                  *[pa.array(n, pa.float64()) for n in near]], schema.names)
+
+    return with_code(rows).mapInArrow(run, schema)

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import base64
 import re
+import sys
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mixrank.llm.common import slices, with_code
+from mixrank.llm.common import slices, tidy, with_code
 
 #: Longest piece in bytes; longer words are scored in stretches of WORD_BYTES.
 PIECE_BYTES, WORD_BYTES = 8, 40
@@ -30,7 +32,9 @@ FIT_ROUNDS = 5
 REMEMBERED = 400_000
 UNKNOWN = "und"
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+#: Characters such as ½ and ² are neither letters nor digits to a regular expression.
+_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("Nl", "No"))
+_LETTERS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 
 
 def vocabulary(rank_file: str) -> list[np.ndarray]:
@@ -183,7 +187,7 @@ def identify_languages(docs: DataFrame, model: DataFrame, rank_file: str) -> Dat
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string()), pa.array(sure)],
                                                  [*batch.schema.names, "lang_pred", "score"])
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(tidy(run), schema)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixrank.llm.common import slices, small_side, with_code, written
+from mixrank.llm.common import slices, small_side, tidy, with_code, written
 from mixrank.llm.components import connected_components
 from mixrank.llm.shingles import distinct, mix, shingle_hashes
 
@@ -189,7 +189,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     and it is kept.
     """
     docs = with_code(docs).select("doc_id", "text")
-    sketches = written(docs.mapInArrow(_sketch, SKETCH), "sketches")
+    sketches = written(docs.mapInArrow(tidy(_sketch), SKETCH), "sketches")
     nodes = written(sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_id")
                     .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"),
                          F.first("signature").alias("signature"), F.first("bands").alias("bands")), "nodes")
@@ -207,7 +207,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     near = written(near.distinct(), "near")
     wanted = small_side(written(spokes.select("id").distinct(), "wanted"))
     sets = written(docs.withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi")
-                   .mapInArrow(_sets, "id long, shingles binary").distinct(), "sets")
+                   .mapInArrow(tidy(_sets), "id long, shingles binary").distinct(), "sets")
     first = written(near.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
                     .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
                     .select("a", "b", "x", "y").mapInArrow(_confirm, "a long, b long"), "confirmed")

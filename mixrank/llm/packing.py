@@ -21,14 +21,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from mixrank.llm.common import slices, text_bytes, with_code
+from mixrank.llm.common import slices, text_bytes, tidy, with_code
 
 #: A sequence with more free room than this share of its length is cut at powers of two instead of padded.
 LOOSE = 1 / 64
 #: Tokens that are packed together, in one task's memory.
-BLOCK_TOKENS = 8_000_000
+BLOCK_TOKENS = 4_000_000
 #: Bytes of memory for the words a worker knows, and what a word takes besides its own bytes.
-REMEMBERED = 200 << 20
+REMEMBERED = 96 << 20
 WORD_BYTES = 180
 
 _BYTES = np.arange(256)
@@ -289,7 +289,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 4096, end
                                                  ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "tokens"])
 
         for whole in batches:
-            for batch in slices(whole, "text", 8 << 20):
+            for batch in slices(whole, "text", 2 << 20):
                 encoded = [x + end for x in encoder.encode(batch.column("text"))]
                 ids += batch.column("doc_id").to_pylist()
                 held += encoded
@@ -300,4 +300,4 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 4096, end
         if held:
             yield from rows()
 
-    return with_code(docs).select("doc_id", "text").mapInArrow(run, PIECES)
+    return with_code(docs).select("doc_id", "text").mapInArrow(tidy(run), PIECES)

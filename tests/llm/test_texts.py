@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mixrank.llm.decontaminate import find_leaks
-from mixrank.llm.fingerprints import fingerprints, likeness
+from mixrank.llm.fingerprints import compare_texts, fingerprints, likeness
 from mixrank.llm.html_text import main_text, minimum_cut
 from mixrank.llm.language_id import fit_languages, held_out, identify_languages
 from mixrank.llm.pii import check_digit, pseudonymise
@@ -19,7 +19,7 @@ def test_held_out_languages(spark, data_root):
     model = fit_languages(docs.where(~held_out(F.col("doc_id"))), ranks, documents=60).cache()
     found = identify_languages(docs.where(held_out(F.col("doc_id")) & F.col("lang").isNotNull()), model, ranks)
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
-    odd = spark.createDataFrame([(None,), ("",), ("12 !?",)], "text string")
+    odd = spark.createDataFrame([(None,), ("",), ("12 !? \u00bd \u00b2 \u2167",)], "text string")
     assert [(r.lang_pred, r.score) for r in identify_languages(odd, model, ranks).collect()] == [("und", 0.0)] * 3
     assert identify_languages(odd, model.limit(0), ranks).count() == 3
 
@@ -106,3 +106,12 @@ def test_cards_beside_other_numbers(spark):
     assert not [new[i].text for i, _ in enumerate(texts) if re.search(r"4111\D?1111\D?1111", new[i].text)]
     assert [new[i].n_replaced for i, _ in enumerate(texts)] == [1, 1, 1, 1, 1, 2, 2, 2, 1]
     assert [new[len(texts) + i].text for i, _ in enumerate(kept)] == kept
+
+
+def test_texts_of_a_row_are_compared(spark):
+    a, b = " ".join(f"w{i}" for i in range(300)), " ".join(f"w{i}" for i in range(150, 450))
+    rows = [(1, a, b, a), (2, None, a, None), (3, "", "", b), (4, b, a, "x")]
+    got = compare_texts(spark.createDataFrame(rows, "doc_id int, own string, near string, far string"), ("own", "near", "far")).collect()
+    for row, (doc, *texts) in zip(sorted(got), rows, strict=True):
+        prints = fingerprints(pa.array(texts, pa.string()))
+        assert tuple(row) == (doc, *prints, likeness(prints[0], prints[1]), likeness(prints[0], prints[2]))
