@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import base64
 import re
-import sys
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,9 +30,7 @@ FIT_ROUNDS = 5
 REMEMBERED = 400_000
 UNKNOWN = "und"
 
-#: Characters such as ½ and ² are neither letters nor digits to a regular expression.
-_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("Nl", "No"))
-_LETTERS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+_LETTERS = re.compile(r"[^\W\d_]+")
 
 
 def vocabulary(rank_file: str) -> list[np.ndarray]:
@@ -132,12 +128,15 @@ def fit_languages(docs: DataFrame, rank_file: str, documents: int = FIT_DOCUMENT
 
 
 class Scorer:
-    """Log probabilities of words in each language, with a memory of words."""
+    """Log probabilities of words in each language, with a memory of words.
+
+    The last column of the scores is 1 for a word with letters; ½ and ² pass for letters in a regular expression.
+    """
 
     def __init__(self, chances: np.ndarray, pieces: list[np.ndarray]):
         self.chances, self.pieces = np.vstack([chances.T, np.zeros(len(chances))]), pieces
         self.known: dict[str, int] = {}
-        self.scores = np.zeros((0, len(chances)))
+        self.scores = np.zeros((0, len(chances) + 1))
 
     def words(self, words: list[str]) -> np.ndarray:
         """Log probability of each word (row) in each language."""
@@ -155,9 +154,11 @@ class Scorer:
             self.known, self.scores = {}, self.scores[:0]
             new = list(set().union(*split))
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-        self.scores = np.concatenate([self.scores, self.words(new)])
-        sums = [self.scores[list(map(self.known.__getitem__, words))].sum(axis=0) for words in split]
-        return np.array(sums).reshape(len(texts), -1), np.array(list(map(len, split)))
+        letters = [w if w.isalpha() else "".join(filter(str.isalpha, w)) for w in new]
+        some = np.array(list(map(bool, letters)), float).reshape(-1, 1)
+        self.scores = np.concatenate([self.scores, np.hstack([self.words(letters) * some, some])])
+        sums = np.array([self.scores[list(map(self.known.__getitem__, words))].sum(axis=0) for words in split]).reshape(len(texts), -1)
+        return sums[:, :-1], sums[:, -1]
 
 
 def identify_languages(docs: DataFrame, model: DataFrame, rank_file: str) -> DataFrame:
