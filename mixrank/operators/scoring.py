@@ -4,8 +4,8 @@ Every score is per (request, product), so the work is requests x products.
 The blocked scorer never materialises those pairs as rows: requests are
 hashed into blocks and the catalog into shards of bounded size; each task
 receives one block of requests with their users' purchases and one shard
-of the catalog (a cogroup), scores the block in NumPy chunks of bounded
-memory, and emits only the rows that can reach each request's top N.
+of the catalog (a cogroup) and emits only the rows that can reach each
+request's top N (see `top_products`, which scores a part of the pairs).
 A Spark window then ranks those few rows exactly, and names, prices and
 other details of the products are joined to the ranked rows. Memory per
 task is bounded by the block and shard sizes, whatever the table sizes.
@@ -34,10 +34,7 @@ from pyspark.sql import types as T
 from ..config import EPS, ReasonThresholds, ScorerLayout
 from ..functions.columns import minmax, parse_timestamp_strict
 from ..session import cache, ship_code
-
-# Unrounded final scores within this distance of a request's N-th best may
-# still reach the top N once scores are rounded to 6 places.
-_ROUND_MARGIN = 1.5e-6
+from .top_products import ANY, NONE, Products, Requests, UserComponent, best_products
 
 SCORE_COLS = ("cluster_probability_score", "price_similarity_score", "popularity_score",
               "rating_score", "discount_score", "diversity_score")
@@ -125,12 +122,6 @@ def _diversity_max(U: np.ndarray, w: np.ndarray, ne: NewnessExtremes) -> np.ndar
     return best
 
 
-def _diversity_cells(U, dw, prim, new, ne, ri, ci) -> np.ndarray:
-    """Diversity scores of the emitted cells only (when its weight is 0)."""
-    r = (1.0 - dw[ri]) * (1.0 - U[ri, prim[ci]]) + dw[ri] * new[ci]
-    return r / (_diversity_max(U, dw, ne)[ri] + EPS)
-
-
 def _arr(series: pd.Series, k: int) -> np.ndarray:
     if len(series) == 0:
         return np.zeros((0, k))
@@ -146,132 +137,65 @@ def _empty(out_types: list[tuple[str, str]]) -> pd.DataFrame:
     return pd.DataFrame({c: np.array([], dtype=_NUMPY_TYPES.get(t, object)) for c, t in out_types})
 
 
+def _codes(levels: dict, wanted: pd.Series, absent: int) -> np.ndarray:
+    """Numbers of category names; those that no product has are `absent`."""
+    return np.array([levels.get(v, absent) for v in wanted], dtype=np.int64)
+
+
 def _kernel(keys: list[str], out_types: list[tuple[str, str]], k: int, n_extra: int, ne: NewnessExtremes,
-            chunk_cells: int, mode: str):
+            chunk_cells: int, mode: str, components: tuple[UserComponent, ...]):
     out_fields = [c for c, _ in out_types]
 
+    def largest_affinity(U: np.ndarray, P: np.ndarray) -> np.ndarray:
+        step = max(1, chunk_cells // len(P))
+        return np.concatenate([(U[a:a + step] @ P.T).max(axis=1) for a in range(0, len(U), step)])
+
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        req = left[left["_kind"] == 0]
+        req = left[left["_kind"] == 0].reset_index(drop=True)
         if len(req) == 0 or len(right) == 0:
             return _empty(out_types)
         right = right.sort_values("product_id", kind="stable").reset_index(drop=True)
-        pid = right["product_id"].to_numpy(dtype=object)
-        s = len(pid)
-        P = _arr(right["probs"], k)
-        price = right["price"].to_numpy(dtype=np.float64)
-        prim = right["primary_cluster"].to_numpy(dtype=np.int64)
-        pop = right["popularity_score"].to_numpy(dtype=np.float64)
-        rat = right["rating_score"].to_numpy(dtype=np.float64)
-        disc = right["discount_score"].to_numpy(dtype=np.float64)
-        new = right["newness_score"].to_numpy(dtype=np.float64)
-        cat = right["category_lc"].to_numpy(dtype=object)
-        X = _arr(right["extra"], n_extra) if n_extra else None
-
-        # Purchased products of the block's users, as (user, column) pairs.
-        pur = left[left["_kind"] == 1]
-        pos = pd.Series(np.arange(s), index=pid)
-        if len(pur):
-            pc = pur["product_id"].map(pos)
-            keep = pc.notna().to_numpy()
-            bought = pd.DataFrame({"user_id": pur["user_id"].to_numpy()[keep],
-                                   "col": pc.to_numpy()[keep].astype(np.int64)})
-        else:
-            bought = pd.DataFrame({"user_id": np.array([], dtype=object), "col": np.array([], dtype=np.int64)})
-        cat_codes, cat_levels = pd.factorize(pd.Series(cat, dtype=object))
-        code_of = {v: i for i, v in enumerate(cat_levels)}
-        base = np.stack([pop, rat, disc])  # 3 x s, the catalog-only scores
-
-        req = req.reset_index(drop=True)
-        step = max(1, chunk_cells // max(s, 1))
-        outs = []
-        for a in range(0, len(req), step):
-            q = req.iloc[a:a + step]
-            b = len(q)
-            U = _arr(q["u"], k)
-            S = U @ P.T
-            if mode == "max":
-                outs.append(pd.DataFrame({**{c: q[c].to_numpy() for c in keys},
-                                          "_cmax": S.max(axis=1)}))
-                continue
-            cm = q["_cmax"].to_numpy(dtype=np.float64)
-            cm = np.where(np.isnan(cm), S.max(axis=1), cm)
-            C = S
-            C /= (cm + EPS)[:, None]
-            mu = q["price_mean"].to_numpy(dtype=np.float64)
-            sg = q["price_sigma"].to_numpy(dtype=np.float64)
-            has = ~np.isnan(mu)
-            Pr = np.subtract(price[None, :], np.where(has, mu, 0.0)[:, None])
-            Pr /= np.where(has, sg, 1.0)[:, None]
-            np.multiply(Pr, Pr, out=Pr)
-            Pr *= -0.5
-            np.exp(Pr, out=Pr)
-            Pr[~has] = 0.5
-            W = _arr(q["w"], 6 + n_extra)
-            fin = W[:, 0, None] * C
-            fin += W[:, 1, None] * Pr
-            fin += W[:, 2:5] @ base
-            dw = q["div_w"].to_numpy(dtype=np.float64)
-            if np.any(W[:, 5] != 0):
-                D = (1.0 - dw)[:, None] * (1.0 - U[:, prim])
-                D += dw[:, None] * new[None, :]
-                D /= (_diversity_max(U, dw, ne) + EPS)[:, None]
-                fin += W[:, 5, None] * D
-            else:
-                D = None
-            for e in range(n_extra):
-                fin += W[:, 6 + e, None] * X[None, :, e]
-            mw = q["match_w"].to_numpy(dtype=np.float64)
-            if np.any(mw != 0):
-                wanted = np.array([code_of.get(v, -2) for v in q["match_key"]], dtype=np.int64)
-                fin += mw[:, None] * (cat_codes[None, :] == wanted[:, None])
-            lo = q["price_min"].to_numpy(dtype=np.float64)
-            hi = q["price_max"].to_numpy(dtype=np.float64)
-            mask = (price[None, :] >= lo[:, None]) & (price[None, :] <= hi[:, None])
-            ck = q["cat_key"].to_numpy(dtype=object)
-            filt = pd.notna(ck)
-            if filt.any():
-                fcode = np.array([code_of.get(v, -1) for v in ck[filt]], dtype=np.int64)
-                mask[filt] &= cat_codes[None, :] == fcode[:, None]
-            if len(bought):
-                rows = pd.DataFrame({"user_id": q["user_id"].to_numpy(), "row": np.arange(b)})
-                hit = rows.merge(bought, on="user_id")
-                if len(hit):
-                    mask[hit["row"].to_numpy(), hit["col"].to_numpy()] = False
-            lim = q["lim"].to_numpy(dtype=np.int64)
-            vals = np.where(mask, fin, -np.inf)
-            L = int(lim.max()) if b else 0
-            if L <= 0:
-                continue
-            L = min(L, s)
-            top = -np.partition(-vals, L - 1, axis=1)[:, :L]
-            top = -np.sort(-top, axis=1)
-            li = np.clip(lim, 1, L) - 1
-            cut = top[np.arange(b), li] - _ROUND_MARGIN
-            sel = mask & (vals >= cut[:, None]) & (lim[:, None] > 0)
-            ri, ci = np.nonzero(sel)
-            if len(ri) == 0:
-                continue
-            o = {c: q[c].to_numpy()[ri] for c in keys}
-            o["product_id"] = pid[ci]
-            o["final_score"] = fin[ri, ci]
-            o["cluster_probability_score"] = C[ri, ci]
-            o["price_similarity_score"] = Pr[ri, ci]
-            o["popularity_score"] = pop[ci]
-            o["rating_score"] = rat[ci]
-            o["discount_score"] = disc[ci]
-            o["diversity_score"] = D[ri, ci] if D is not None else _diversity_cells(U, dw, prim, new, ne, ri, ci)
-            if n_extra:
-                o["extra_scores"] = list(X[ci])
-            outs.append(pd.DataFrame(o))
-        if not outs:
-            return _empty(out_types)
-        return pd.concat(outs, ignore_index=True)[out_fields]
+        num = lambda frame, c: frame[c].to_numpy(dtype=np.float64)
+        U, P = _arr(req["u"], k), _arr(right["probs"], k)
+        if mode == "max":
+            return req[keys].assign(_cmax=largest_affinity(U, P))[out_fields]
+
+        codes, names = pd.factorize(right["category_lc"])
+        levels = {name: i for i, name in enumerate(names)}
+        base = np.column_stack([num(right, c) for c in ("popularity_score", "rating_score", "discount_score")]
+                               + ([_arr(right["extra"], n_extra)] if n_extra else []))
+        products = Products(P, num(right, "price"), right["primary_cluster"].to_numpy(dtype=np.int64), base,
+                            num(right, "newness_score"), codes)
+        cmax, div_w = num(req, "_cmax"), num(req, "div_w")
+        if np.isnan(cmax).any():
+            cmax = largest_affinity(U, P)
+        requests = Requests(
+            U, cmax, _diversity_max(U, div_w, ne), num(req, "price_mean"), num(req, "price_sigma"),
+            _arr(req["w"], 6 + n_extra + len(components)), div_w, num(req, "price_min"), num(req, "price_max"),
+            np.where(req["cat_key"].isna(), ANY, _codes(levels, req["cat_key"], NONE)), _codes(levels, req["match_key"], NONE),
+            num(req, "match_w"), req["lim"].to_numpy(dtype=np.int64))
+
+        # Products that the users of the requests have bought.
+        pur = left.loc[left["_kind"] == 1, ["user_id", "product_id"]]
+        col = pd.Index(right["product_id"]).get_indexer(pur["product_id"])
+        bought = pd.DataFrame({"user_id": pur["user_id"].to_numpy(), "col": col})[col >= 0]
+        bought = pd.DataFrame({"user_id": req["user_id"], "row": np.arange(len(req))}).merge(bought, on="user_id")
+        row, col, scores, _ = best_products(products, requests, (bought["row"].to_numpy(dtype=np.int64), bought["col"].to_numpy(dtype=np.int64)),
+                                            chunk_cells, components)
+        final, cluster, price, diversity, *users = scores
+        out = {c: req[c].to_numpy()[row] for c in keys} | {
+            "product_id": right["product_id"].to_numpy()[col], "final_score": final, "cluster_probability_score": cluster,
+            "price_similarity_score": price, "popularity_score": base[col, 0], "rating_score": base[col, 1],
+            "discount_score": base[col, 2], "diversity_score": diversity}
+        if n_extra or components:
+            out["extra_scores"] = list(np.column_stack([base[col, 3:], *users]))
+        return pd.DataFrame(out)[out_fields]
     return run
 
 
 def score_requests(requests: DataFrame, catalog: DataFrame, purchases: DataFrame, keys: list[str],
                    k: int, n_extra: int = 0, one_per_user: bool = False,
-                   layout: ScorerLayout = ScorerLayout()) -> DataFrame:
+                   layout: ScorerLayout = ScorerLayout(), components: tuple[UserComponent, ...] = ()) -> DataFrame:
     """Top rows per request, before the exact rank window.
 
     requests: keys..., user_id, u, price_mean, price_sigma, w (6 + n_extra
@@ -279,7 +203,9 @@ def score_requests(requests: DataFrame, catalog: DataFrame, purchases: DataFrame
     null), lim (rows wanted), and if wanted match_key (lower-case category)
     with match_w (its weight). catalog: product_id, price, category_lc, probs,
     primary_cluster, the four catalog scores and extra (n_extra values).
-    purchases: distinct (user_id, product_id).
+    purchases: distinct (user_id, product_id). components: added scores of
+    user and product, computed in the scorer's blocks; their weights end w, and
+    extra_scores has them after the catalog-level ones.
     """
     spark = requests.sparkSession
     ship_code(spark)
@@ -317,13 +243,13 @@ def score_requests(requests: DataFrame, catalog: DataFrame, purchases: DataFrame
     rq = rq.withColumn("_cmax", F.lit(None).cast("double"))
     if S > 1:
         # First pass: the cluster-score maximum of each request over all shards.
-        cmax = _cogroup(rq, cat, pur.limit(0), keys, k, n_extra, ne, S, layout, "max", req_cols)
+        cmax = _cogroup(rq, cat, pur.limit(0), keys, k, n_extra, ne, S, layout, "max", req_cols, components)
         cmax = cmax.groupBy(*keys).agg(F.max("_cmax").alias("_cmax"))
         rq = rq.drop("_cmax").join(cmax, keys)
-    return _cogroup(rq, cat, pur, keys, k, n_extra, ne, S, layout, "rank", req_cols)
+    return _cogroup(rq, cat, pur, keys, k, n_extra, ne, S, layout, "rank", req_cols, components)
 
 
-def _cogroup(rq, cat, pur, keys, k, n_extra, ne, S, layout, mode, req_cols):
+def _cogroup(rq, cat, pur, keys, k, n_extra, ne, S, layout, mode, req_cols, components):
     rq = rq.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(S - 1))))
     left_cols = req_cols + ["_cmax"]
     req_side = rq.select(F.lit(0).alias("_kind"), "_block", "_shard", *left_cols,
@@ -339,10 +265,10 @@ def _cogroup(rq, cat, pur, keys, k, n_extra, ne, S, layout, mode, req_cols):
     else:
         fields += [T.StructField("product_id", T.StringType())]
         fields += [T.StructField(c, T.DoubleType()) for c in ("final_score",) + SCORE_COLS]
-        if n_extra:
+        if n_extra or components:
             fields.append(T.StructField("extra_scores", T.ArrayType(T.DoubleType())))
     out_types = [(f.name, f.dataType.simpleString()) for f in fields]
-    fn = _kernel(keys, out_types, k, n_extra, ne, layout.chunk_cells, mode)
+    fn = _kernel(keys, out_types, k, n_extra, ne, layout.chunk_cells, mode, components)
     return (left.groupBy("_block", "_shard").cogroup(cat.groupBy("_block", "_shard"))
             .applyInPandas(fn, T.StructType(fields)))
 
