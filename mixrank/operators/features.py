@@ -88,9 +88,9 @@ class Encoder:
         rows = [(f, lv, i) for f, lvs in zip(self.categorical, self.levels) for i, lv in enumerate(lvs)]
         return spark.createDataFrame(rows, "feature string, level string, position int")
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """One-row JSON table holding the encoder."""
-        write_table(spark.createDataFrame([(self.to_json(),)], "encoder string").coalesce(1), path, "json")
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Write a one-row JSON table holding the encoder; returns the folder of this version."""
+        return write_table(spark.createDataFrame([(self.to_json(),)], "encoder string").coalesce(1), path, "json")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Encoder":

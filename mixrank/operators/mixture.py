@@ -81,8 +81,8 @@ class MixtureModel:
                             _totuple(np.asarray(cov).tolist()), bool(converged), int(n_iter),
                             None if lower_bound is None else float(lower_bound))
 
-    def save(self, spark, path: str) -> None:
-        write_table(spark.createDataFrame([(self.to_json(),)], "model string").coalesce(1), path, "json")
+    def save(self, spark, path: str) -> str:
+        return write_table(spark.createDataFrame([(self.to_json(),)], "model string").coalesce(1), path, "json")
 
     @staticmethod
     def load(spark, path: str) -> "MixtureModel":
@@ -360,11 +360,11 @@ class FitState:
 
 
 def prepare_features(df: DataFrame, cols: tuple[str, ...] = ("features",), min_partitions: int | None = None,
-                     rows_per_partition: int = 50_000) -> DataFrame:
+                     rows_per_partition: int = 50_000, key: str = "product_id") -> DataFrame:
     """Persist the feature rows the passes scan repeatedly, with a stable
-    hash key per product for seeding."""
+    hash key per product (or other key column) for seeding."""
     spark = df.sparkSession
-    base = df.select(*cols, F.xxhash64("product_id").alias("hkey"))
+    base = df.select(*cols, F.xxhash64(key).alias("hkey"))
     n = base.count()
     par = min_partitions or spark.sparkContext.defaultParallelism
     nparts = max(1, min(par, math.ceil(n / 1000)), math.ceil(n / rows_per_partition))

@@ -4,6 +4,7 @@ keyed by query name; tests compare each query with its SQL."""
 from . import catalog_jobs as cj
 from . import evaluation_jobs as ej
 from . import model_jobs as mj
+from . import product_jobs as pj
 from . import recommend_jobs as rj
 from . import request_jobs as qj
 from . import user_jobs as uj
@@ -26,6 +27,7 @@ ORACLES: dict[str, str] = {
     "user_price_profiles": uj.USER_PRICE_PROFILES_SQL,
     "cold_start_users": uj.COLD_START_USERS_SQL,
     "catalog_score_components": uj.CATALOG_SCORE_COMPONENTS_SQL,
+    "frequently_bought_together": pj.FREQUENTLY_BOUGHT_TOGETHER_SQL,
     "recommend_all_users": rj.RECOMMEND_ALL_USERS_SQL,
     "recommend_all_users_top_n": rj.RECOMMEND_ALL_USERS_TOP_N_SQL,
     "recommendation_run_summary": rj.RECOMMENDATION_RUN_SUMMARY_SQL,

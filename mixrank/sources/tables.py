@@ -150,19 +150,23 @@ def read_written(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(current_version(spark, path))
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = True) -> None:
-    """Write a table as a new version, a folder of its own under the path.
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", header: bool = True) -> str:
+    """Write a table as a new version, a folder of its own under the path, and return that folder.
 
     A version counts once Spark has marked it complete, so readers see either
     the previous table or the new one, also when a run fails. Earlier versions
     stay until their owner deletes them.
     """
     options = {"header": header, **CSV_OPTIONS} if fmt == "csv" else {}
-    df.write.format(fmt).options(**options).save(f"{path}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    version = f"{path}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.format(fmt).options(**options).save(version)
+    return version
 
 
 def current_version(spark: SparkSession, path: str) -> str:
-    """The folder of the newest complete version of a written table."""
+    """The folder of the newest complete version of a written table; a version's own folder stands for itself."""
+    if path.rsplit("/", 1)[-1].startswith("version-"):
+        return path
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     root = hadoop.Path(path)
     files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
