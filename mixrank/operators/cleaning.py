@@ -1,9 +1,9 @@
 """Catalog cleaning: fill missing values, drop bad prices, one row per product.
 
 Fill values are computed over the distinct products, including those the
-price rule later drops. Medians are exact by default; the approximate
-option bounds the rank error instead, for catalogs whose distinct values
-would not fit one aggregation buffer.
+price rule later drops. Medians are exact by default, also for catalogs whose
+distinct values would not fit one task; the approximate option bounds the rank
+error instead and reads the catalog once.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from . import medians
+
 NUMERIC_FILL = ("price", "rating", "popularity", "discount_pct")
 TEXT_FILL = ("category",)
 
@@ -42,15 +44,18 @@ def fit_fill_values(products: DataFrame, approx: bool = False, rank_error: float
     an all-null category gives 'unknown'.
     """
     df = distinct_products(products)
+    mode = F.mode("category", True).alias("category")
     if approx:
         acc = max(10_000, int(round(1.0 / rank_error)) * 10)
-        med = [F.percentile_approx(F.col(c).cast("double"), 0.5, acc).alias(c) for c in NUMERIC_FILL]
+        row = df.agg(mode, *[F.percentile_approx(F.col(c).cast("double"), 0.5, acc).alias(c) for c in NUMERIC_FILL]).first()
+        found = {c: None if row[c] is None else float(row[c]) for c in NUMERIC_FILL}
+    elif products.count() > medians.ONE_TASK_ROWS:
+        row, found = df.agg(mode).first(), medians.by_counting(df, NUMERIC_FILL)
     else:
-        med = [F.median(F.col(c).cast("double")).alias(c) for c in NUMERIC_FILL]
-    row = df.agg(*med, F.mode("category", True).alias("category")).first()
-    medians = {c: (None if row[c] is None else float(row[c])) for c in NUMERIC_FILL}
+        row = df.agg(mode, *[F.median(F.col(c).cast("double")).alias(c) for c in NUMERIC_FILL]).first()
+        found = {c: row[c] for c in NUMERIC_FILL}
     cat = row["category"] if row["category"] is not None else "unknown"
-    return FillValues(medians, cat)
+    return FillValues(found, cat)
 
 
 def fill_values_table(products: DataFrame, approx: bool = False, rank_error: float = 0.001) -> DataFrame:

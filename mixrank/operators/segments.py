@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .medians import medians
+
 
 def purchase_day(text: str) -> F.Column:
     """A date written as yyyy-MM-dd or yyyyMMdd; anything else is missing."""
@@ -23,7 +25,7 @@ def customer_features(invoices: DataFrame, clean: DataFrame, levels: tuple[str,
     about = lines.groupBy("user_id").agg(F.count_distinct("invoice_id").alias("frequency"), F.max("day").alias("day"))
     latest = invoices.agg(F.max(purchase_day("purchase_date"))).first()[0]
     about = about.select("user_id", "frequency", F.datediff(F.lit(latest).cast("date"), "day").cast("double").alias("days"))
-    median = about.agg(F.coalesce(F.median("days"), F.lit(0.0))).first()[0]
+    median = medians(about, ("days",))["days"] or 0.0
     spend = (lines.select("user_id", "product_id", "price").join(clean.select("product_id", "category"), "product_id")
              .groupBy("user_id", "category").agg(F.sum(F.coalesce("price", F.lit(0.0))).alias("spent"))
              .groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("category", "spent"))).alias("spent")))

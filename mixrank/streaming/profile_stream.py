@@ -1,12 +1,15 @@
 """Keeping user profiles current from a stream of invoice lines.
 
-Each micro-batch adds its distinct known (user, product) pairs and its
-per-user price partials (count, mean, sum of squared deviations) to state
-tables partitioned by batch id, then upserts the affected users' profiles
-(a merge-on-read log: the newest batch's row per user wins). Every write
-replaces its own batch partition, so a replayed batch changes nothing, and
-the stream's checkpoint keeps progress, so a restart resumes where it
-stopped. Late lines count like any other: there is no watermark.
+Two streams read the lines. One lets each pair of user and known product pass
+once and keeps running means of the users' posteriors; the other keeps running
+price statistics. What they remember lies in Spark's keyed state store, so a
+micro-batch costs what its own lines and users cost, however long the log is.
+
+Each micro-batch writes the users it changed to its own partition, and the newest
+row per user is the profile. A replayed batch writes the same partition again,
+and the checkpoints keep progress, so a restart resumes where it stopped. Late
+lines count like any other: there is no watermark. For more users than fit in memory,
+set spark.sql.streaming.stateStore.providerClass to the RocksDB provider.
 """
 
 from __future__ import annotations
@@ -19,79 +22,42 @@ from ..plans.context import CatalogContext, load_catalog
 from ..session import ensure_utc, scratch_path
 from ..sources.tables import SCHEMAS, batches, cast_table, read_table, stream_source, table_path
 
-#: Columns of the state tables. `batch` names the folder of each micro-batch.
+#: Columns of the tables of changed users. `batch` names the folder of each micro-batch.
 STATE = {
-    "pairs": "user_id string, product_id string, batch bigint",
-    "price": "user_id string, n bigint, mean double, m2 double, batch bigint",
-    "profiles": "user_id string, u array<double>, n_known_products bigint, n_priced_lines bigint, price_mean double, "
-                "price_sigma double, batch bigint",
+    "clusters": "user_id string, u array<double>, n_known_products bigint, batch bigint",
+    "prices": "user_id string, n_priced_lines bigint, price_mean double, price_sigma double, batch bigint",
 }
 INVOICE_SCHEMA = ", ".join(f"{c} {t}" for c, t in SCHEMAS["invoices"].items())
 
 
-def _merge_price(parts: DataFrame) -> DataFrame:
-    """Exact merge of (n, mean, m2) partials per user."""
-    tot = parts.groupBy("user_id").agg(F.sum("n").alias("_tn"), F.sum(F.col("n") * F.col("mean")).alias("_ts"))
-    j = parts.join(tot, "user_id").withColumn("_tm", F.col("_ts") / F.col("_tn"))
-    dev = F.col("mean") - F.col("_tm")
-    merged = j.groupBy("user_id").agg(F.first("_tn").alias("_tn"), F.first("_tm").alias("price_mean"),
-                                      F.sum(F.col("m2") + F.col("n") * dev * dev).alias("_m2"))
-    return merged.select(
-        "user_id", F.col("_tn").cast("bigint").alias("n_priced_lines"), "price_mean",
-        F.when(F.col("_tn") > 1, F.greatest(F.sqrt(F.col("_m2") / (F.col("_tn") - 1)), F.lit(1.0)))
-        .otherwise(F.lit(1.0)).alias("price_sigma"))
-
-
-class ProfileUpserter:
-    """foreachBatch sink maintaining the profile state under a folder."""
-
-    def __init__(self, ctx: CatalogContext, state_dir: str):
-        self.k = ctx.k
-        self.probs = ctx.catalog.select("product_id", "probs")
-        self.ids = ctx.catalog.select("product_id")
-        self.dir = state_dir
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        lines = cast_table(batch, "invoices")
-        pairs = (lines.select("user_id", "product_id").join(self.ids, "product_id", "left_semi")
-                 .dropDuplicates().withColumn("batch", F.lit(batch_id)))
-        price = (lines.filter(F.col("price").isNotNull()).groupBy("user_id")
-                 .agg(F.count(F.lit(1)).alias("n"), F.avg("price").alias("mean"),
-                      F.coalesce(F.var_pop("price") * F.count(F.lit(1)), F.lit(0.0)).alias("m2"))
-                 .withColumn("batch", F.lit(batch_id)))
-        self._write(pairs, "pairs", batch_id)
-        self._write(price, "price", batch_id)
-        touched = lines.select("user_id").distinct()
-        all_pairs = batches(spark, f"{self.dir}/pairs", STATE["pairs"]).filter(F.col("batch") <= batch_id) \
-            .select("user_id", "product_id").join(touched, "user_id", "left_semi").dropDuplicates()
-        means = (all_pairs.join(self.probs, "product_id").groupBy("user_id")
-                 .agg(F.count(F.lit(1)).alias("n_known_products"),
-                      *[F.avg(F.col("probs")[j]).alias(f"_m{j}") for j in range(self.k)]))
-        tot = None
-        for j in range(self.k):
-            tot = F.col(f"_m{j}") if tot is None else tot + F.col(f"_m{j}")
-        means = means.withColumn("_t", tot + F.lit(EPS)).select(
-            "user_id", F.array(*[F.col(f"_m{j}") / F.col("_t") for j in range(self.k)]).alias("u"),
-            "n_known_products")
-        prices = _merge_price(batches(spark, f"{self.dir}/price", STATE["price"]).filter(F.col("batch") <= batch_id)
-                              .join(touched, "user_id", "left_semi"))
-        prof = (touched.join(means, "user_id", "left").join(prices, "user_id", "left")
-                .withColumn("batch", F.lit(batch_id)))
-        self._write(prof, "profiles", batch_id)
-
-    def _write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(f"{self.dir}/{name}"))
+def running_clusters(lines: DataFrame, ctx: CatalogContext) -> DataFrame:
+    """Each user's cluster vector from the distinct known products so far."""
+    posteriors = ctx.catalog.select("product_id", "probs")
+    pairs = lines.select("user_id", "product_id").join(posteriors, "product_id").dropDuplicates(["user_id", "product_id"])
+    means = [F.avg(F.col("probs")[j]).alias(f"m{j}") for j in range(ctx.k)]
+    total = sum((F.col(f"m{j}") for j in range(ctx.k)), F.lit(EPS))
+    return pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_known_products"), *means).select(
+        "user_id", F.array(*[F.col(f"m{j}") / total for j in range(ctx.k)]).alias("u"), "n_known_products")
+
+
+def running_prices(lines: DataFrame) -> DataFrame:
+    """Each user's price profile from the priced lines so far."""
+    return lines.where("price is not null").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_priced_lines"), F.avg("price").alias("price_mean"), F.stddev_samp("price").alias("deviation")).select(
+        "user_id", "n_priced_lines", "price_mean", F.greatest("deviation", F.lit(1.0)).alias("price_sigma"))
+
+
+def newest(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
+    """The last row that the stream wrote for each user."""
+    order = Window.partitionBy("user_id").orderBy(F.col("batch").desc())
+    return batches(spark, f"{state_dir}/{name}", STATE[name]).withColumn("_r", F.row_number().over(order)).filter("_r = 1").drop("_r", "batch")
 
 
 def current_profiles(spark: SparkSession, users: DataFrame, state_dir: str, k: int) -> DataFrame:
-    """The profile table: newest upsert per user; users never seen are cold."""
-    prof = batches(spark, f"{state_dir}/profiles", STATE["profiles"])
-    w = Window.partitionBy("user_id").orderBy(F.col("batch").desc())
-    latest = prof.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch")
+    """The profile table: the newest row per user; users never seen are cold."""
     uniform = F.array_repeat(F.lit(1.0 / k), k)
-    return (users.select("user_id").dropDuplicates(["user_id"]).join(latest, "user_id", "left")
+    return (users.select("user_id").dropDuplicates(["user_id"]).join(newest(spark, state_dir, "clusters"), "user_id", "left")
+            .join(newest(spark, state_dir, "prices"), "user_id", "left")
             .select("user_id",
                     F.when(F.col("n_known_products").isNull(), uniform).otherwise(F.col("u")).alias("u"),
                     F.coalesce("n_known_products", F.lit(0)).cast("bigint").alias("n_known_products"),
@@ -106,10 +72,19 @@ def run_profile_stream(spark: SparkSession, ctx: CatalogContext, source: str, ou
     reader = spark.readStream.schema(INVOICE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(stream_source(source))
-    q = (stream.writeStream.foreachBatch(ProfileUpserter(ctx, f"{out_dir}/state"))
-         .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
+    lines = cast_table(reader.parquet(stream_source(source)), "invoices")
+
+    def write_to(name: str):
+        def write(changed: DataFrame, batch_id: int) -> None:
+            (changed.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batch").parquet(f"{out_dir}/state/{name}"))
+        return write
+
+    running = {"clusters": running_clusters(lines, ctx), "prices": running_prices(lines)}
+    started = [df.writeStream.outputMode("update").foreachBatch(write_to(name)).option("checkpointLocation", f"{out_dir}/checkpoint/{name}")
+               .trigger(availableNow=True).start() for name, df in running.items()]
+    for query in started:
+        query.awaitTermination()
 
 
 def stream_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
