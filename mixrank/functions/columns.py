@@ -3,8 +3,6 @@ functions, so they stay inside whole-stage code generation."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,25 +43,6 @@ def first_argmax(arr: Column, k: int) -> Column:
     return (F.array_position(arr, F.array_max(arr)) - 1).cast("int")
 
 
-def logsumexp(terms: Sequence[Column]) -> Column:
-    """ln(sum(exp(t))) computed stably; -inf terms contribute nothing."""
-    m = F.greatest(*terms) if len(terms) > 1 else terms[0]
-    s = None
-    for t in terms:
-        e = F.exp(t - m)
-        s = e if s is None else s + e
-    return m + F.log(s)
-
-
-def dot(arr: Column, vec: Sequence[float]) -> Column:
-    """Unrolled dot product of an array column with a literal vector."""
-    out = None
-    for i, v in enumerate(vec):
-        term = arr[i] * F.lit(float(v))
-        out = term if out is None else out + term
-    return out
-
-
 def parse_timestamp_strict(c: Column | str) -> Column:
     """Read text as a UTC timestamp when the whole text has one of the forms
     yyyy-MM-dd HH:mm:ss, yyyy-MM-ddTHH:mm:ssZ or yyyy-MM-dd; otherwise null.

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..config import EPS, ReasonThresholds, ScorerLayout
+from ..config import ReasonThresholds, ScorerLayout
 from ..functions.columns import minmax, parse_timestamp_strict
 from ..session import cache, ship_code
 from .top_products import ANY, NONE, Products, Requests, UserComponent, best_products
