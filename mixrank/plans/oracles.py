@@ -28,6 +28,7 @@ ORACLES: dict[str, str] = {
     "cold_start_users": uj.COLD_START_USERS_SQL,
     "catalog_score_components": uj.CATALOG_SCORE_COMPONENTS_SQL,
     "frequently_bought_together": pj.FREQUENTLY_BOUGHT_TOGETHER_SQL,
+    "similar_products": pj.SIMILAR_PRODUCTS_SQL,
     "recommend_all_users": rj.RECOMMEND_ALL_USERS_SQL,
     "recommend_all_users_top_n": rj.RECOMMEND_ALL_USERS_TOP_N_SQL,
     "recommendation_run_summary": rj.RECOMMENDATION_RUN_SUMMARY_SQL,
