@@ -17,7 +17,8 @@ cluster maximum is computed in the same task when the catalog is one
 shard, else by a first pass over the shards.
 
 Besides the six components, a request can add weight to the products of one
-category (match_key, match_w), which makes a component of its user.
+category (match_key, match_w), which makes a component of its user. Components
+that follow from a user's own purchases come from `tastes`.
 """
 
 from __future__ import annotations
@@ -31,9 +32,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..config import ReasonThresholds, ScorerLayout
+from ..config import EPS, ReasonThresholds, ScorerLayout
 from ..functions.columns import minmax, parse_timestamp_strict
 from ..session import cache, ship_code
+from .tastes import TaskTastes, Tastes, TasteScore
 from .top_products import ANY, NONE, Products, Requests, UserComponent, best_products
 
 SCORE_COLS = ("cluster_probability_score", "price_similarity_score", "popularity_score",
@@ -143,7 +145,7 @@ def _codes(levels: dict, wanted: pd.Series, absent: int) -> np.ndarray:
 
 
 def _kernel(keys: list[str], out_types: list[tuple[str, str]], k: int, n_extra: int, ne: NewnessExtremes,
-            chunk_cells: int, mode: str, components: tuple[UserComponent, ...]):
+            chunk_cells: int, mode: str, components: tuple[UserComponent, ...], tastes: tuple[TasteScore, ...]):
     out_fields = [c for c, _ in out_types]
 
     def largest_affinity(U: np.ndarray, P: np.ndarray) -> np.ndarray:
@@ -157,8 +159,11 @@ def _kernel(keys: list[str], out_types: list[tuple[str, str]], k: int, n_extra:
         right = right.sort_values("product_id", kind="stable").reset_index(drop=True)
         num = lambda frame, c: frame[c].to_numpy(dtype=np.float64)
         U, P = _arr(req["u"], k), _arr(right["probs"], k)
+        step = max(1, chunk_cells // len(right)) if tastes else len(req)
+        liked = TaskTastes(left, req["user_id"], right["product_id"], tastes) if tastes else None
         if mode == "max":
-            return req[keys].assign(_cmax=largest_affinity(U, P))[out_fields]
+            most = liked.largest(step) if liked else np.zeros((len(req), 0))
+            return req[keys].assign(_cmax=largest_affinity(U, P), _tmax=list(most))[out_fields]
 
         codes, names = pd.factorize(right["category_lc"])
         levels = {name: i for i, name in enumerate(names)}
@@ -171,7 +176,7 @@ def _kernel(keys: list[str], out_types: list[tuple[str, str]], k: int, n_extra:
             cmax = largest_affinity(U, P)
         requests = Requests(
             U, cmax, _diversity_max(U, div_w, ne), num(req, "price_mean"), num(req, "price_sigma"),
-            _arr(req["w"], 6 + n_extra + len(components)), div_w, num(req, "price_min"), num(req, "price_max"),
+            _arr(req["w"], 6 + n_extra + len(components) + len(tastes)), div_w, num(req, "price_min"), num(req, "price_max"),
             np.where(req["cat_key"].isna(), ANY, _codes(levels, req["cat_key"], NONE)), _codes(levels, req["match_key"], NONE),
             num(req, "match_w"), req["lim"].to_numpy(dtype=np.int64))
 
@@ -179,15 +184,28 @@ def _kernel(keys: list[str], out_types: list[tuple[str, str]], k: int, n_extra:
         pur = left.loc[left["_kind"] == 1, ["user_id", "product_id"]]
         col = pd.Index(right["product_id"]).get_indexer(pur["product_id"])
         bought = pd.DataFrame({"user_id": pur["user_id"].to_numpy(), "col": col})[col >= 0]
-        bought = pd.DataFrame({"user_id": req["user_id"], "row": np.arange(len(req))}).merge(bought, on="user_id")
-        row, col, scores, _ = best_products(products, requests, (bought["row"].to_numpy(dtype=np.int64), bought["col"].to_numpy(dtype=np.int64)),
-                                            chunk_cells, components)
+        bought = pd.DataFrame({"user_id": req["user_id"], "row": np.arange(len(req))}).merge(bought, on="user_id").sort_values("row")
+        bought_row, bought_col = (bought[c].to_numpy(dtype=np.int64) for c in ("row", "col"))
+        found = []
+        for at in range(0, len(req), step):
+            part = np.arange(at, min(at + step, len(req)))
+            more = ()
+            if liked:
+                sums = liked.sums(part)
+                most = sums.max(axis=2) if req["_tmax"].isna().any() else _arr(req["_tmax"].iloc[part], len(tastes)).T
+                sums /= np.where(liked.relative[:, None], most + EPS, 1.0)[:, :, None]
+                more = tuple(lambda q, p, of=of, at=at: of[np.ix_(q.number - at, p.number)] for of in sums)
+            theirs = slice(*np.searchsorted(bought_row, [at, at + step]))
+            row, col, scores, _ = best_products(products, requests.take(part), (bought_row[theirs] - at, bought_col[theirs]),
+                                                chunk_cells, components + more)
+            found.append((row + at, col, scores))
+        row, col, scores = (np.concatenate(x, axis=-1) for x in zip(*found, strict=True))
         final, cluster, price, diversity, *users = scores
         out = {c: req[c].to_numpy()[row] for c in keys} | {
             "product_id": right["product_id"].to_numpy()[col], "final_score": final, "cluster_probability_score": cluster,
             "price_similarity_score": price, "popularity_score": base[col, 0], "rating_score": base[col, 1],
             "discount_score": base[col, 2], "diversity_score": diversity}
-        if n_extra or components:
+        if n_extra or components or tastes:
             out["extra_scores"] = list(np.column_stack([base[col, 3:], *users]))
         return pd.DataFrame(out)[out_fields]
     return run
@@ -195,7 +213,8 @@ def _kernel(keys: list[str], out_types: list[tuple[str, str]], k: int, n_extra:
 
 def score_requests(requests: DataFrame, catalog: DataFrame, purchases: DataFrame, keys: list[str],
                    k: int, n_extra: int = 0, one_per_user: bool = False,
-                   layout: ScorerLayout = ScorerLayout(), components: tuple[UserComponent, ...] = ()) -> DataFrame:
+                   layout: ScorerLayout = ScorerLayout(), components: tuple[UserComponent, ...] = (),
+                   tastes: Tastes | None = None) -> DataFrame:
     """Top rows per request, before the exact rank window.
 
     requests: keys..., user_id, u, price_mean, price_sigma, w (6 + n_extra
@@ -205,7 +224,8 @@ def score_requests(requests: DataFrame, catalog: DataFrame, purchases: DataFrame
     primary_cluster, the four catalog scores and extra (n_extra values).
     purchases: distinct (user_id, product_id). components: added scores of
     user and product, computed in the scorer's blocks; their weights end w, and
-    extra_scores has them after the catalog-level ones.
+    extra_scores has them after the catalog-level ones. tastes: components from
+    what users have, after those.
     """
     spark = requests.sparkSession
     ship_code(spark)
@@ -240,18 +260,23 @@ def score_requests(requests: DataFrame, catalog: DataFrame, purchases: DataFrame
     # A user's purchases go once to each block that holds a request of theirs.
     pur = (purchases.select("user_id", "product_id").join(rq.select("user_id", "_block").distinct(), "user_id")
            .withColumn("_shard", F.pmod(F.xxhash64("product_id"), F.lit(S)).cast("int")))
-    rq = rq.withColumn("_cmax", F.lit(None).cast("double"))
+    rq = rq.withColumns({"_cmax": F.lit(None).cast("double"), "_tmax": F.lit(None).cast("array<double>")})
+    facts, taste_scores = None, ()
+    if tastes:
+        taste_scores = tastes.scores
+        facts = tastes.by_task(rq.select("user_id", "_block").distinct(), F.pmod(F.xxhash64("product_id"), F.lit(S)).cast("int"), S)
     if S > 1:
-        # First pass: the cluster-score maximum of each request over all shards.
-        cmax = _cogroup(rq, cat, pur.limit(0), keys, k, n_extra, ne, S, layout, "max", req_cols, components)
-        cmax = cmax.groupBy(*keys).agg(F.max("_cmax").alias("_cmax"))
-        rq = rq.drop("_cmax").join(cmax, keys)
-    return _cogroup(rq, cat, pur, keys, k, n_extra, ne, S, layout, "rank", req_cols, components)
+        # First pass: the largest cluster and taste scores of each request over all shards.
+        cmax = _cogroup(rq, cat, pur.limit(0), keys, k, n_extra, ne, S, layout, "max", req_cols, components, facts, taste_scores)
+        most = F.array(*[F.max(F.col("_tmax")[i]) for i in range(len(taste_scores))]).cast("array<double>")
+        cmax = cmax.groupBy(*keys).agg(F.max("_cmax").alias("_cmax"), most.alias("_tmax"))
+        rq = rq.drop("_cmax", "_tmax").join(cmax, keys)
+    return _cogroup(rq, cat, pur, keys, k, n_extra, ne, S, layout, "rank", req_cols, components, facts, taste_scores)
 
 
-def _cogroup(rq, cat, pur, keys, k, n_extra, ne, S, layout, mode, req_cols, components):
+def _cogroup(rq, cat, pur, keys, k, n_extra, ne, S, layout, mode, req_cols, components, facts, tastes):
     rq = rq.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(S - 1))))
-    left_cols = req_cols + ["_cmax"]
+    left_cols = req_cols + ["_cmax", "_tmax"]
     req_side = rq.select(F.lit(0).alias("_kind"), "_block", "_shard", *left_cols,
                          F.lit(None).cast("string").alias("product_id"))
     pur_side = pur.select(F.lit(1).alias("_kind"), "_block", "_shard",
@@ -259,16 +284,18 @@ def _cogroup(rq, cat, pur, keys, k, n_extra, ne, S, layout, mode, req_cols, comp
                             for c in left_cols],
                           "product_id")
     left = req_side.unionByName(pur_side)
+    if facts is not None:
+        left = left.unionByName(facts, allowMissingColumns=True)
     fields = [req_side.schema[c] for c in keys]
     if mode == "max":
-        fields += [T.StructField("_cmax", T.DoubleType())]
+        fields += [T.StructField("_cmax", T.DoubleType()), T.StructField("_tmax", T.ArrayType(T.DoubleType()))]
     else:
         fields += [T.StructField("product_id", T.StringType())]
         fields += [T.StructField(c, T.DoubleType()) for c in ("final_score",) + SCORE_COLS]
-        if n_extra or components:
+        if n_extra or components or tastes:
             fields.append(T.StructField("extra_scores", T.ArrayType(T.DoubleType())))
     out_types = [(f.name, f.dataType.simpleString()) for f in fields]
-    fn = _kernel(keys, out_types, k, n_extra, ne, layout.chunk_cells, mode, components)
+    fn = _kernel(keys, out_types, k, n_extra, ne, layout.chunk_cells, mode, components, tastes)
     return (left.groupBy("_block", "_shard").cogroup(cat.groupBy("_block", "_shard"))
             .applyInPandas(fn, T.StructType(fields)))
 

@@ -28,7 +28,11 @@ ANY, NONE = -1, -2
 
 
 class Rows:
-    """Arrays of equal length, taken by row together."""
+    """Arrays of equal length, taken by row together. `number` tells which rows they were at first."""
+
+    def __post_init__(self):
+        if self.number is None:
+            self.number = np.arange(len(self))
 
     def take(self, at: np.ndarray):
         return type(self)(*[getattr(self, f.name)[at] for f in fields(self)])
@@ -47,6 +51,7 @@ class Products(Rows):
     catalog_scores: np.ndarray
     newness: np.ndarray
     category: np.ndarray
+    number: np.ndarray | None = None
 
 
 @dataclass
@@ -70,6 +75,7 @@ class Requests(Rows):
     match: np.ndarray
     match_w: np.ndarray
     limit: np.ndarray
+    number: np.ndarray | None = None
 
 
 #: A score from 0 to 1 for each request (row) and product (column).

@@ -30,6 +30,7 @@ ORACLES: dict[str, str] = {
     "frequently_bought_together": pj.FREQUENTLY_BOUGHT_TOGETHER_SQL,
     "similar_products": pj.SIMILAR_PRODUCTS_SQL,
     "recommend_all_users": rj.RECOMMEND_ALL_USERS_SQL,
+    "recommend_purchase_affinity": rj.RECOMMEND_PURCHASE_AFFINITY_SQL,
     "recommend_all_users_top_n": rj.RECOMMEND_ALL_USERS_TOP_N_SQL,
     "recommendation_run_summary": rj.RECOMMENDATION_RUN_SUMMARY_SQL,
     "decode_request_payloads": qj.DECODE_REQUEST_PAYLOADS_SQL,
