@@ -42,8 +42,11 @@ class Tastes:
         """The rows each task needs. `blocks` has user_id and the block of the user's requests."""
         held = self.held.join(blocks, "user_id")
         wanted = held.select("_block", "score", "key").distinct()
-        related = self.related.join(wanted, ["score", "key"]).select(
-            F.lit(3).alias("_kind"), "_block", shard.alias("_shard"), "product_id", "score", "key", F.col("share").alias("amount"))
+        # One row per key and shard, at most as long as the shard, is far cheaper to copy than one per product.
+        lists = (self.related.withColumn("_shard", shard).groupBy("_shard", "score", "key")
+                 .agg(F.collect_list(F.struct("product_id", "share")).alias("links")))
+        related = lists.join(wanted, ["score", "key"]).select(
+            F.lit(3).alias("_kind"), "_block", "_shard", "score", "key", F.col("links.product_id").alias("products"), F.col("links.share").alias("shares"))
         return held.select(F.lit(2).alias("_kind"), "_block", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("_shard"),
                            "user_id", "score", "key", "amount").unionByName(related, allowMissingColumns=True)
 
@@ -56,13 +59,12 @@ class TaskTastes:
         self.shape = len(scores), len(products)
         held, related = (rows[rows["_kind"] == kind] for kind in (2, 3))
         names = pd.MultiIndex.from_frame(related[["score", "key"]])
-        code, names = names.factorize()
-        order = np.argsort(code, kind="stable")
-        self.starts = np.searchsorted(code[order], np.arange(len(names) + 1))
-        self.share = related["amount"].to_numpy(dtype=np.float64)[order]
+        count = related["products"].map(len).to_numpy(dtype=np.int64)
+        self.starts = np.append(0, np.cumsum(count))
+        self.share = np.concatenate([np.zeros(0), *related["shares"]])
         # One row of numbers holds all scores of a user, so a place names score and product.
-        self.place = (related["score"].to_numpy(dtype=np.int64) * len(products)
-                      + pd.Index(products).get_indexer(related["product_id"]))[order]
+        self.place = np.repeat(related["score"].to_numpy(dtype=np.int64) * len(products), count) + pd.Index(products).get_indexer(
+            np.concatenate([np.zeros(0, object), *related["products"]]))
         key = names.get_indexer(pd.MultiIndex.from_frame(held[["score", "key"]])) if len(names) else np.full(len(held), -1)
         held = pd.DataFrame({"user_id": held["user_id"].to_numpy(), "key": key, "amount": held["amount"].to_numpy(dtype=np.float64)})
         held = pd.DataFrame({"user_id": users.to_numpy(), "row": np.arange(len(users))}).merge(held[key >= 0], on="user_id").sort_values("row")
