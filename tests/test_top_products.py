@@ -1,4 +1,6 @@
 """The search for the best products against scoring every pair."""
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -56,3 +58,14 @@ def test_scores_few_pairs():
     q.limit[:] = 10
     *_, scored = best_products(p, q, tuple(bought), 1_000_000)
     assert scored < 0.15 * len(p) * len(q)
+
+
+def test_requests_of_a_user_share_their_purchases():
+    p, q, _ = made_up(7, 2_000, 300, [[.3, .15, .2, .2, .15, 0]])
+    q = replace(q, user=np.arange(300) // 100)
+    user, product = np.nonzero(np.random.default_rng(2).random((3, 2_000)) < 0.8)
+    row, col, scores, _ = best_products(p, q, (user, product), 1_000_000)
+    pairs = np.concatenate([100 * user + i for i in range(100)]), np.tile(product, 100)
+    each = best_products(p, replace(q, user=np.arange(300)), pairs, 1_000_000)
+    assert len(row) and set(zip(row, col, strict=True)) == set(zip(*each[:2], strict=True))
+    assert not set(zip(q.user[row], col, strict=True)) & set(zip(user, product, strict=True))
