@@ -116,6 +116,35 @@ def test_restarts_recover_planted_clusters_and_search_selects_lowest_bic(spark):
     assert abs(sel["bic"] - (-2 * n * L + p_count * np.log(n))) < 1e-6 * abs(sel["bic"])
 
 
+def test_models_of_a_pass_share_its_matrix_products(spark, monkeypatch):
+    """A pass takes one product for all restarts of a candidate, however many there are, and gives each its own sums."""
+    X, _, start = planted(seed=3)
+    data = mixture.prepare_features(frame(spark, X, start, 1), min_partitions=1)
+    d, specs = X.shape[1], []
+    for r in range(10):
+        means = X[r:r + 3]
+        specs.append(mixture._Spec("gmm", 3, "full", np.full(3, 1 / 3), means, np.stack([np.eye(d)] * 3)))
+    scanned = []
+    monkeypatch.setattr(mixture, "_scan", lambda *args, scan=mixture._scan: scanned.append(scan(*args)) or scanned[-1])
+    sums = mixture.run_pass(data, specs, d)
+    assert len(scanned[0]) == 2
+    for spec, got in zip(specs, sums, strict=True):
+        lp = log_densities(X, "full", spec.weights, spec.means, np.stack([np.eye(d)] * 3))
+        total = np.log(np.exp(lp).sum(1))
+        share = np.exp(lp - total[:, None])
+        assert np.isclose(got.log_likelihood, total.sum())
+        assert np.allclose(got.s0, share.sum(0)) and np.allclose(got.s1, share.T @ X)
+        assert np.allclose(got.s2, np.einsum("ij,ia,ib->jab", share, X, X))
+
+
+def test_equal_centers_leave_their_rows_to_the_first(spark):
+    X = np.repeat([[0.0, 1.0], [3.0, 0.0]], 4, axis=0)
+    data = mixture.prepare_features(frame(spark, X, np.zeros(8), 2))
+    centers = np.array([[3.0, 0.0], [0.0, 1.0], [0.0, 1.0]])
+    got = mixture.run_pass(data, [mixture._Spec("kmeans", 3, "tied", centers=centers)], 2)[0]
+    assert got.s0.tolist() == [4, 4, 0]
+
+
 def test_unknown_selection_metric_is_rejected():
     with pytest.raises(ValueError):
         MixtureConfig(metric="loglik")
