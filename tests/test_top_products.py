@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from mixrank.operators import top_products
-from mixrank.operators.top_products import ANY, NONE, ROUND_MARGIN, Products, Ranking, Requests, best_products
+from mixrank.operators.top_products import ANY, NONE, ROUND_MARGIN, Products, Ranking, Requests, best_products, largest_affinity
 
 
 def near_mean_price(q, p):
@@ -69,3 +69,26 @@ def test_requests_of_a_user_share_their_purchases():
     each = best_products(p, replace(q, user=np.arange(300)), pairs, 1_000_000)
     assert len(row) and set(zip(row, col, strict=True)) == set(zip(*each[:2], strict=True))
     assert not set(zip(q.user[row], col, strict=True)) & set(zip(user, product, strict=True))
+
+
+def mixed_posteriors(products: int) -> np.ndarray:
+    """Made-up posteriors of products that belong mostly to one cluster and a little to any other."""
+    return np.random.default_rng(11).dirichlet(np.full(5, 0.05), products)
+
+
+def test_scores_few_pairs_where_posteriors_are_mixed():
+    p, q, bought = made_up(5, 20_000, 200, [[.3, .15, .2, .2, .15, 0]])
+    p.probs = mixed_posteriors(20_000)
+    p.cluster, p.catalog_scores = p.probs.argmax(axis=1), np.random.default_rng(1).random((20_000, 3))
+    q.u, q.limit[:] = np.random.default_rng(4).dirichlet(np.ones(5), 200), 10
+    q.cluster_max = (q.u @ p.probs.T).max(axis=1)
+    *_, scored = best_products(p, q, tuple(bought), 1_000_000)
+    assert scored < 0.1 * len(p) * len(q)
+
+
+@pytest.mark.parametrize("cells", [500, 1_000_000])
+def test_largest_affinity_is_that_over_all_products(cells):
+    probs = mixed_posteriors(3_001)
+    u = np.concatenate([np.random.default_rng(6).dirichlet(np.ones(5), 100), np.full((3, 5), 0.2), np.zeros((1, 5))])
+    for some in (probs, probs[:1], probs[probs.max(axis=1) < 0.7]):
+        assert np.allclose(largest_affinity(u, some, cells), (u @ some.T).max(axis=1), rtol=0, atol=1e-11)
